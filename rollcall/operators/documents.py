@@ -177,6 +177,12 @@ def project_member(member: Column) -> list[Column]:
     return [getter(typ)(member.getItem(key)).alias(col) for col, key, typ in MEMBER_COLUMNS]
 
 
+def member_field(member: Column, column: str) -> Column:
+    """One typed table column (a name from ``MEMBER_COLUMNS``) read from a member map."""
+    key, typ = {c: (k, t) for c, k, t in MEMBER_COLUMNS}[column]
+    return getter(typ)(member.getItem(key))
+
+
 def project_members(deduped: DataFrame) -> DataFrame:
     """``inbound_id, email`` plus the typed member columns the client table needs."""
     return deduped.select("inbound_id", "email", *project_member(F.col("member")))

@@ -36,10 +36,10 @@ def validate_scopes(requested: DataFrame, inbounds: DataFrame) -> DataFrame:
     Unknown ids are reported rather than applied, so a roster never creates a scope.
     """
     known = inbounds.select(F.col("id").alias("inbound_id"), "protocol", F.lit(True).alias("_known"))
-    return requested.join(known, "inbound_id", "left").select(
-        "inbound_id",
-        F.coalesce("_known", F.lit(False)).alias("valid"),
-        "protocol",
+    return (
+        requested.join(known, "inbound_id", "left")
+        .withColumn("valid", F.coalesce("_known", F.lit(False)))
+        .drop("_known")
     )
 
 

@@ -12,6 +12,7 @@ reads them back: the document rewrite, the three tables and the result share one
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,18 +93,24 @@ def plan_scopes(snaps: DataFrame, rows: DataFrame, inbounds: DataFrame) -> DataF
     )
 
 
-def merge_scopes(rows: DataFrame, inbounds: DataFrame, synced: DataFrame, now_ms: Column) -> DataFrame:
+def merge_scopes(
+    rows: DataFrame, inbounds: DataFrame, synced: DataFrame, now_ms: Column | None = None
+) -> DataFrame:
     """Merged members of the synced scopes, with their new array position ``pos``.
 
-    ``rows`` are roster rows, ``synced`` a table of ``inbound_id``. Returns ``inbound_id, email,
+    ``rows`` are roster rows and ``synced`` holds ``inbound_id`` (and ``now_ms`` when ``now_ms`` is
+    None, so each scope is stamped with its own snapshot's clock). Returns ``inbound_id, email,
     expiry_ms, first_ord, occurrences, status, old_member, member, pos``.
     """
     ids = synced.select("inbound_id")
     roster = dedupe_roster(rows.join(ids, "inbound_id", "left_semi"), ["inbound_id"])
+    if now_ms is None:
+        roster = roster.join(synced.select("inbound_id", F.col("now_ms").alias("_now")), "inbound_id")
+        now_ms = F.col("_now")
     docs = parse_documents(inbounds.join(ids.withColumnRenamed("inbound_id", "id"), "id", "left_semi"))
     old = last_member_per_email(explode_members(docs)).select("inbound_id", "email", "member")
     merged = merge_roster(roster, old, now_ms)
-    return dense_positions(merged, ["inbound_id"], "first_ord")
+    return dense_positions(merged, ["inbound_id"], "first_ord").drop("_now")
 
 
 def members_table(merged: DataFrame) -> DataFrame:
@@ -147,18 +154,26 @@ def apply_sync(
     now_ms: int,
     state_root: str,
     save_rosters: bool = True,
+    per_scope_now: bool = False,
+    before_commit: Callable[[Run, DataFrame], None] | None = None,
 ) -> tuple[str, DataFrame]:
     """Merge the rows of the scopes ``report`` lets through and publish the new state as one run.
 
     Writes ``members``, ``inbounds``, ``panel_clients``, ``client_inbounds``, ``client_traffics``,
     ``sync_log`` (one row per synced scope), ``sync_report`` and, with ``save_rosters``, the saved
-    roster text of each synced scope. Returns the run name and the members read back.
+    roster text of each synced scope. With ``per_scope_now`` each scope's members and log row take
+    the ``now_ms`` of its report row; the table steps use ``now_ms``. ``before_commit`` may write
+    further tables into the run. Returns the run name and the members read back.
     """
     require_valid_keys(state)
     now = F.lit(now_ms).cast("bigint")
-    synced = report.where(F.col("skip_reason").isNull()).select("inbound_id").distinct()
+    synced = report.where(F.col("skip_reason").isNull()).select("inbound_id", "now_ms").distinct()
+    if not per_scope_now:
+        synced = synced.withColumn("now_ms", now)
     run = Run(spark, state_root)
-    members = run.write("members", members_table(merge_scopes(rows, state["inbounds"], synced, now)))
+    members = run.write(
+        "members", members_table(merge_scopes(rows, state["inbounds"], synced, None))
+    )
 
     nested = nest_clients(members)
     docs = parse_documents(state["inbounds"]).select(F.col("id").alias("inbound_id"), "doc", "protocol")
@@ -175,14 +190,16 @@ def apply_sync(
     run.write("client_inbounds", links)
     run.write("panel_clients", clients.select(*CLIENT_COLUMNS))
     run.write("client_traffics", traffic)
-    log_rows = synced.select("inbound_id", now.alias("synced_at_ms"))
+    log_rows = synced.select("inbound_id", F.col("now_ms").alias("synced_at_ms"))
     run.write("sync_log", state["sync_log"].select("inbound_id", "synced_at_ms").unionByName(log_rows))
     run.write("sync_report", report)
     if save_rosters:
         lines = rows.join(synced, "inbound_id", "left_semi").select(
             "inbound_id", "ord", format_roster_line(F.col("email"), F.col("expiry_ms")).alias("line")
         )
-        run.write_text("rosters", lines)
+        run.write_text("rosters", lines.where(F.col("expiry_ms").isNotNull()))
+    if before_commit is not None:
+        before_commit(run, members)
     run.commit(now_ms)
     return run.run, members
 

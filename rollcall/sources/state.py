@@ -97,20 +97,20 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_text_by_scope(lines: DataFrame, path: str, one_file_per_scope: bool = True) -> None:
-    """Write ``inbound_id, ord, line`` as text under ``path/inbound_id=N/``, lines in ``ord`` order.
+def write_text_by_scope(
+    lines: DataFrame, path: str, one_file_per_scope: bool = True, key: str = "inbound_id"
+) -> None:
+    """Write ``<key>, ord, line`` as text under ``path/<key>=N/``, lines in ``ord`` order.
 
     By default each scope becomes one file, written by one task. With ``one_file_per_scope=False``
     rows are range-partitioned on ``(inbound_id, ord)`` instead, so a very large scope is written by
     several tasks into files whose names keep the order.
     """
-    spread = (
-        lines.repartition("inbound_id") if one_file_per_scope else lines.repartitionByRange("inbound_id", "ord")
-    )
+    spread = lines.repartition(key) if one_file_per_scope else lines.repartitionByRange(key, "ord")
     (
-        spread.sortWithinPartitions("inbound_id", "ord")
-        .select("inbound_id", "line")
+        spread.sortWithinPartitions(key, "ord")
+        .select(key, "line")
         .write.mode("errorifexists")
-        .partitionBy("inbound_id")
+        .partitionBy(key)
         .text(path)
     )
