@@ -92,13 +92,12 @@ def update_clients(clients: DataFrame, extremes: DataFrame) -> DataFrame:
 
     Adds ``updated``. No row is added or removed.
     """
-    last = extremes.select("email", F.col("last").alias("_m"), F.lit(True).alias("updated"))
-    j = clients.join(last, "email", "left")
-    hit = F.col("updated").isNotNull()
-    out = j.withColumn("updated", F.coalesce("updated", F.lit(False)))
+    last = extremes.select("email", F.col("last").alias("_m"), F.lit(True).alias("_hit"))
+    hit = F.col("_hit").isNotNull()
+    out = clients.join(last, "email", "left")
     for c in ("expiry_time", "enable", "updated_at"):
         out = out.withColumn(c, F.when(hit, F.col("_m")[c]).otherwise(F.col(c)))
-    return out.drop("_m")
+    return out.withColumn("updated", hit).drop("_m", "_hit")
 
 
 def upsert_clients(clients: DataFrame, extremes: DataFrame, id_buckets: int | None = None) -> DataFrame:
