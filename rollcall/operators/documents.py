@@ -28,6 +28,7 @@ from rollcall.functions.json import (
     json_text_variant,
     to_variant,
 )
+from rollcall.session import shared_dir
 
 REPAIRED_SETTINGS = '{"clients": []}'
 
@@ -127,6 +128,17 @@ def parse_documents(inbounds: DataFrame) -> DataFrame:
     )
 
 
+def stored_documents(inbounds: DataFrame) -> DataFrame:
+    """``parse_documents`` computed once and stored in the session's shared checkpoint folder.
+
+    Parsing is the costliest per-row step and a large document is parsed by a single task. Storing
+    the parsed rows cuts the lineage: the classification, the explode and the rebuild all read the
+    stored form, and Catalyst cannot copy the parse into filters it pushes below the projection.
+    """
+    shared_dir(inbounds.sparkSession)
+    return parse_documents(inbounds).checkpoint(eager=True)
+
+
 def document_health(inbounds: DataFrame) -> DataFrame:
     """``id, status, members, usable`` per scope, so corrupt documents are reported and skipped."""
     return parse_documents(inbounds).select("id", "status", F.col("members").cast("int"), "usable")
@@ -140,9 +152,9 @@ def explode_members(docs: DataFrame) -> DataFrame:
     ``email`` and ``id`` (null when missing or of another JSON type).
     """
     m = F.col("member")
+    # ``clients`` is null for unreadable documents, so they yield no rows.
     return (
-        docs.where(F.col("status").isin(*READABLE))
-        .select(F.col("id").alias("inbound_id"), F.posexplode("clients").alias("pos", "element"))
+        docs.select(F.col("id").alias("inbound_id"), F.posexplode("clients").alias("pos", "element"))
         .withColumn("member", as_object(F.col("element")))
         .select(
             "inbound_id",

@@ -20,13 +20,13 @@ from rollcall.plans.sync import export_roster_rows, plan_scopes, saved_roster_ro
 from rollcall.sources.tables import Tables
 
 
-def history_plan(t: Tables) -> tuple[DataFrame, DataFrame]:
+def history_plan(t: Tables, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All snapshots of both kinds with their skip reasons, and their roster rows."""
     snaps = distinct_snapshots(t.snapshots).select("inbound_id", "snapshot_id", "now_ms", "kind")
     rows = export_roster_rows(t, snaps.where(F.col("kind") == EXPORT)).unionByName(
         saved_roster_rows(t, snaps.where(F.col("kind") == ROSTER))
     )
-    return plan_scopes(snaps, rows, t.inbounds), rows
+    return plan_scopes(snaps, rows, docs), rows
 
 
 def replay_history(t: Tables) -> tuple[DataFrame, DataFrame]:
@@ -35,7 +35,8 @@ def replay_history(t: Tables) -> tuple[DataFrame, DataFrame]:
     Returns ``(members, skipped)``: members as ``inbound_id, email, expiry_time, created_at,
     updated_at``; skipped as ``inbound_id, snapshot_id, skip_reason``.
     """
-    plan, rows = history_plan(t)
+    parsed = doc.stored_documents(t.inbounds)
+    plan, rows = history_plan(t, parsed)
     applied = plan.where(F.col("skip_reason").isNull()).select("inbound_id", "snapshot_id", "now_ms")
     by_scope = Window.partitionBy("inbound_id")
     ranked = applied.withColumn("r", F.row_number().over(by_scope.orderBy("snapshot_id"))).withColumn(
@@ -51,7 +52,7 @@ def replay_history(t: Tables) -> tuple[DataFrame, DataFrame]:
     finals = runs.withColumn("_start", start).where(F.col("r") == F.col("n"))
 
     first_now = ranked.select("inbound_id", F.col("r").alias("_start"), F.col("now_ms").alias("_start_now"))
-    docs = doc.parse_documents(t.inbounds).where(F.col("usable"))
+    docs = parsed.where(F.col("usable"))
     original = doc.last_member_per_email(doc.explode_members(docs)).select(
         "inbound_id", "email", as_long(F.col("member").getItem("created_at")).alias("_orig_created"),
         F.lit(True).alias("_was_member"),

@@ -28,7 +28,7 @@ class PanelSync:
         self.t = Tables(spark, root)
         self.now_ms = now_ms
         self.now = F.lit(now_ms).cast("bigint")
-        docs = doc.parse_documents(self.t.inbounds).where(
+        docs = doc.stored_documents(self.t.inbounds).where(
             (F.col("status") == doc.OK) & (F.col("members") > 0)
         )
         self.synced = docs.select(F.col("id").alias("inbound_id"))

@@ -24,9 +24,9 @@ from rollcall.operators.documents import (
     last_member_per_email,
     merge_roster,
     nest_clients,
-    parse_documents,
     project_member,
     rebuild_settings,
+    stored_documents,
     update_documents,
 )
 from rollcall.operators.panel import CLIENT_COLUMNS, reconcile_tables
@@ -67,16 +67,16 @@ def saved_roster_rows(t: Tables, which: DataFrame | None = None) -> DataFrame:
     return rows.join(snaps.select("snapshot_id", "inbound_id", "now_ms"), "snapshot_id")
 
 
-def plan_scopes(snaps: DataFrame, rows: DataFrame, inbounds: DataFrame) -> DataFrame:
+def plan_scopes(snaps: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Per planned snapshot: ``inbound_id, snapshot_id, now_ms, total, skip_reason, status, protocol``.
 
+    ``docs`` are the parsed documents of the panel's scopes (``stored_documents``).
+
     ``skip_reason``, first that applies: ``unknown_scope`` (no inbounds row), ``empty`` (no roster
     line), ``bad_line`` (a line that cannot be read), ``bad_document``; null when the scope syncs.
     """
     stats = roster_stats(rows, ["snapshot_id"])
-    docs = parse_documents(inbounds).select(
-        F.col("id").alias("inbound_id"), "status", "usable", "protocol"
-    )
+    docs = docs.select(F.col("id").alias("inbound_id"), "status", "usable", "protocol")
     total = F.coalesce("total", F.lit(0)).cast("bigint")
     reason = (
         F.when(F.col("status").isNull(), F.lit("unknown_scope"))
@@ -94,11 +94,11 @@ def plan_scopes(snaps: DataFrame, rows: DataFrame, inbounds: DataFrame) -> DataF
 
 
 def merge_scopes(
-    rows: DataFrame, inbounds: DataFrame, synced: DataFrame, now_ms: Column | None = None
+    rows: DataFrame, docs: DataFrame, synced: DataFrame, now_ms: Column | None = None
 ) -> DataFrame:
     """Merged members of the synced scopes, with their new array position ``pos``.
 
-    ``rows`` are roster rows and ``synced`` holds ``inbound_id`` (and ``now_ms`` when ``now_ms`` is
+    ``rows`` are roster rows, ``docs`` the parsed documents and ``synced`` holds ``inbound_id`` (and ``now_ms`` when ``now_ms`` is
     None, so each scope is stamped with its own snapshot's clock). Returns ``inbound_id, email,
     expiry_ms, first_ord, occurrences, status, old_member, member, pos``.
     """
@@ -107,7 +107,7 @@ def merge_scopes(
     if now_ms is None:
         roster = roster.join(synced.select("inbound_id", F.col("now_ms").alias("_now")), "inbound_id")
         now_ms = F.col("_now")
-    docs = parse_documents(inbounds.join(ids.withColumnRenamed("inbound_id", "id"), "id", "left_semi"))
+    docs = docs.join(ids.withColumnRenamed("inbound_id", "id"), "id", "left_semi")
     old = last_member_per_email(explode_members(docs)).select("inbound_id", "email", "member")
     merged = merge_roster(roster, old, now_ms)
     return dense_positions(merged, ["inbound_id"], "first_ord").drop("_now")
@@ -156,6 +156,7 @@ def apply_sync(
     save_rosters: bool = True,
     per_scope_now: bool = False,
     before_commit: Callable[[Run, DataFrame], None] | None = None,
+    docs: DataFrame | None = None,
 ) -> tuple[str, DataFrame]:
     """Merge the rows of the scopes ``report`` lets through and publish the new state as one run.
 
@@ -163,21 +164,24 @@ def apply_sync(
     ``sync_log`` (one row per synced scope), ``sync_report`` and, with ``save_rosters``, the saved
     roster text of each synced scope. With ``per_scope_now`` each scope's members and log row take
     the ``now_ms`` of its report row; the table steps use ``now_ms``. ``before_commit`` may write
-    further tables into the run. Returns the run name and the members read back.
+    further tables into the run. ``docs`` are the parsed documents of ``state["inbounds"]`` when the
+    caller already holds them. Returns the run name and the members read back.
     """
     require_valid_keys(state)
+    if docs is None:
+        docs = stored_documents(state["inbounds"])
     now = F.lit(now_ms).cast("bigint")
     synced = report.where(F.col("skip_reason").isNull()).select("inbound_id", "now_ms").distinct()
     if not per_scope_now:
         synced = synced.withColumn("now_ms", now)
     run = Run(spark, state_root)
     members = run.write(
-        "members", members_table(merge_scopes(rows, state["inbounds"], synced, None))
+        "members", members_table(merge_scopes(rows, docs, synced, None))
     )
 
     nested = nest_clients(members)
-    docs = parse_documents(state["inbounds"]).select(F.col("id").alias("inbound_id"), "doc", "protocol")
-    new_settings = nested.join(docs, "inbound_id").select(
+    doc_cols = docs.select(F.col("id").alias("inbound_id"), "doc", "protocol")
+    new_settings = nested.join(doc_cols, "inbound_id").select(
         F.col("inbound_id").alias("id"),
         rebuild_settings(F.col("doc"), F.col("clients_json"), F.col("protocol")).alias("settings_new"),
     )
@@ -222,8 +226,9 @@ def run_fetch_and_sync(
     snaps = current_exports(t.snapshots)
     state = load_state(spark, tables_root, state_root)
     rows = export_roster_rows(t, snaps)
-    report = plan_scopes(snaps, rows, state["inbounds"])
-    return apply_sync(spark, state, rows, report, now_ms, state_root)
+    docs = stored_documents(state["inbounds"])
+    report = plan_scopes(snaps, rows, docs)
+    return apply_sync(spark, state, rows, report, now_ms, state_root, docs=docs)
 
 
 def run_replay_saved_roster(
@@ -234,8 +239,9 @@ def run_replay_saved_roster(
     snaps = latest_by_kind(t.snapshots, ROSTER)
     state = load_state(spark, tables_root, state_root)
     rows = saved_roster_rows(t, snaps)
-    report = plan_scopes(snaps, rows, state["inbounds"])
-    return apply_sync(spark, state, rows, report, now_ms, state_root, save_rosters=False)
+    docs = stored_documents(state["inbounds"])
+    report = plan_scopes(snaps, rows, docs)
+    return apply_sync(spark, state, rows, report, now_ms, state_root, save_rosters=False, docs=docs)
 
 
 def fetch_and_sync(spark: SparkSession, tables_root: str) -> DataFrame:
