@@ -10,23 +10,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _null_check(df: DataFrame, table: str, key: str) -> DataFrame:
-    return df.agg(
-        F.lit(table).alias("table_name"),
-        F.lit(key).alias("key_columns"),
-        F.lit("null").alias("check"),
-        F.count_if(F.col(key).isNull()).alias("violations"),
-    )
-
-
-def _repeat_check(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
+# (table, key columns) whose values must be unique, and (table, key column) that must not be null.
+REPEAT_CHECKS = [
+    ("inbounds", ["id"]),
+    ("panel_clients", ["id"]),
+    ("panel_clients", ["email"]),
+    ("client_inbounds", ["client_id", "inbound_id"]),
+    ("client_traffics", ["email"]),
+]
+NULL_CHECKS = [
+    ("inbounds", "id"),
+    ("panel_clients", "id"),
+    ("panel_clients", "email"),
+    ("client_inbounds", "client_id"),
+]
+CHECK_SCHEMA = "table_name string, key_columns string, check string"
+
+
+def _null_counts(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    """One pass over ``df``: the number of null values of each key, one row per key."""
+    counts = df.agg(*[F.count_if(F.col(k).isNull()).alias(k) for k in keys])
+    return counts.select(
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(table).alias("table_name"), F.lit(k).alias("key_columns"),
+                         F.lit("null").alias("check"), F.col(k).alias("violations"))
+                for k in keys
+            ])
+        ).alias("c")
+    ).select("c.*")
+
+
+def _key_values(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    per_key = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return per_key.agg(
+    return df.where(present).select(
         F.lit(table).alias("table_name"),
         F.lit(",".join(keys)).alias("key_columns"),
-        F.lit("repeated").alias("check"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"),
+        F.to_json(F.struct(*keys)).alias("_key"),
     )
 
 
@@ -35,19 +55,31 @@ def validate_state_keys(
 ) -> DataFrame:
     """Nine key checks: null and repeated keys that would corrupt or void the keyed deletes.
 
-    ``violations`` counts rows with a null key, or rows whose key value occurs more than once.
+    ``violations`` counts rows with a null key, or rows whose key value occurs more than once. The
+    key values of all five repeat checks go through one shared aggregation, so the checks cost one
+    shuffle, partially aggregated before it, rather than one each.
     """
-    checks = [
-        _null_check(inbounds, "inbounds", "id"),
-        _repeat_check(inbounds, "inbounds", ["id"]),
-        _null_check(clients, "panel_clients", "id"),
-        _repeat_check(clients, "panel_clients", ["id"]),
-        _null_check(clients, "panel_clients", "email"),
-        _repeat_check(clients, "panel_clients", ["email"]),
-        _null_check(links, "client_inbounds", "client_id"),
-        _repeat_check(links, "client_inbounds", ["client_id", "inbound_id"]),
-        _repeat_check(traffic, "client_traffics", ["email"]),
+    tables = {"inbounds": inbounds, "panel_clients": clients, "client_inbounds": links, "client_traffics": traffic}
+    nulls = [
+        _null_counts(tables[t], t, [k for tt, k in NULL_CHECKS if tt == t])
+        for t in dict.fromkeys(t for t, _ in NULL_CHECKS)
     ]
+    values = reduce(DataFrame.unionByName, [_key_values(tables[t], t, keys) for t, keys in REPEAT_CHECKS])
+    repeated = (
+        values.groupBy("table_name", "key_columns", "_key")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .groupBy("table_name", "key_columns")
+        .agg(F.sum("_n").cast("bigint").alias("violations"))
+    )
+    spark = inbounds.sparkSession
+    repeat_checks = spark.createDataFrame(
+        [(t, ",".join(keys), "repeated") for t, keys in REPEAT_CHECKS], CHECK_SCHEMA
+    )
+    repeats = repeat_checks.join(F.broadcast(repeated), ["table_name", "key_columns"], "left").select(
+        "table_name", "key_columns", "check", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
+    )
+    checks = [*nulls, repeats]
     return reduce(DataFrame.unionByName, checks).withColumn("passed", F.col("violations") == 0)
 
 

@@ -155,26 +155,28 @@ def apply_sync(
     state_root: str,
     save_rosters: bool = True,
     per_scope_now: bool = False,
-    before_commit: Callable[[Run, DataFrame], None] | None = None,
+    before_commit: Callable[[Run, DataFrame, DataFrame], None] | None = None,
     docs: DataFrame | None = None,
 ) -> tuple[str, DataFrame]:
     """Merge the rows of the scopes ``report`` lets through and publish the new state as one run.
 
     Writes ``members``, ``inbounds``, ``panel_clients``, ``client_inbounds``, ``client_traffics``,
     ``sync_log`` (one row per synced scope), ``sync_report`` and, with ``save_rosters``, the saved
-    roster text of each synced scope. With ``per_scope_now`` each scope's members and log row take
-    the ``now_ms`` of its report row; the table steps use ``now_ms``. ``before_commit`` may write
-    further tables into the run. ``docs`` are the parsed documents of ``state["inbounds"]`` when the
+    roster text of each synced scope. The report is written first and read back, so the plan is
+    computed once however many steps consult it. With ``per_scope_now`` each scope's members and log
+    row take the ``now_ms`` of its report row; the table steps use ``now_ms``. ``before_commit(run,
+    members, report)`` may write further tables into the run. ``docs`` are the parsed documents of ``state["inbounds"]`` when the
     caller already holds them. Returns the run name and the members read back.
     """
     require_valid_keys(state)
     if docs is None:
         docs = stored_documents(state["inbounds"])
     now = F.lit(now_ms).cast("bigint")
+    run = Run(spark, state_root)
+    report = run.write("sync_report", report)
     synced = report.where(F.col("skip_reason").isNull()).select("inbound_id", "now_ms").distinct()
     if not per_scope_now:
         synced = synced.withColumn("now_ms", now)
-    run = Run(spark, state_root)
     members = run.write(
         "members", members_table(merge_scopes(rows, docs, synced, None))
     )
@@ -196,14 +198,13 @@ def apply_sync(
     run.write("client_traffics", traffic)
     log_rows = synced.select("inbound_id", F.col("now_ms").alias("synced_at_ms"))
     run.write("sync_log", state["sync_log"].select("inbound_id", "synced_at_ms").unionByName(log_rows))
-    run.write("sync_report", report)
     if save_rosters:
         lines = rows.join(synced, "inbound_id", "left_semi").select(
             "inbound_id", "ord", format_roster_line(F.col("email"), F.col("expiry_ms")).alias("line")
         )
         run.write_text("rosters", lines.where(F.col("expiry_ms").isNotNull()))
     if before_commit is not None:
-        before_commit(run, members)
+        before_commit(run, members, report)
     run.commit(now_ms)
     return run.run, members
 
