@@ -198,3 +198,64 @@ def bad_roster_lines(spark: SparkSession, root: str) -> DataFrame:
         .where(~F.col("ok"))
         .select("snapshot_id", "line_no", "reason", "line")
     )
+
+
+# Reference SQL (DuckDB) for the export scans, used to test them. Lines are de-duplicated, one
+# trailing CR removed and split on ':'; ``f[n]`` is field n (1-based), null past the last field.
+_SPLIT_LINES = r"""SELECT DISTINCT snapshot_id, line_no,
+       string_split(regexp_replace(line, '\r$', ''), ':') AS f
+FROM {table}"""
+_REGULAR_UID = "regexp_full_match(f[3], '[0-9]+') AND TRY_CAST(f[3] AS HUGEINT) BETWEEN 1000 AND 65534"
+
+PASSWD_SCAN_SQL = f"""
+SELECT snapshot_id, line_no, f[1] AS name,
+       CASE WHEN regexp_full_match(f[3], '[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS uid,
+       COALESCE(len(f) >= 7 AND regexp_full_match(f[3], '[0-9]+')
+                AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL, false) AS ok
+FROM ({_SPLIT_LINES.format(table="passwd_lines")})
+"""
+
+SHADOW_SCAN_SQL = f"""
+SELECT snapshot_id, line_no, f[1] AS name,
+       CASE WHEN len(f) >= 8 THEN f[8] END AS expire_days,
+       CAST(len(f) AS INTEGER) AS n_fields
+FROM ({_SPLIT_LINES.format(table="shadow_lines")})
+"""
+
+REGULAR_ACCOUNTS_SQL = f"""
+SELECT snapshot_id, line_no, f[1] AS name, TRY_CAST(f[3] AS BIGINT) AS uid
+FROM ({_SPLIT_LINES.format(table="passwd_lines")})
+WHERE {_REGULAR_UID}
+"""
+
+EXPIRY_MS_SQL = f"""
+SELECT snapshot_id, line_no, f[1] AS name,
+       CASE WHEN f[8] IS NULL OR f[8] = '' OR regexp_full_match(f[8], '-[0-9]+') THEN CAST(0 AS BIGINT)
+            WHEN regexp_full_match(f[8], '[0-9]+') THEN TRY_CAST(TRY_CAST(f[8] AS HUGEINT) * 86400000 AS BIGINT)
+       END AS expiry_ms,
+       NOT (f[8] IS NULL OR f[8] = '' OR regexp_full_match(f[8], '-?[0-9]+')) AS junk
+FROM ({_SPLIT_LINES.format(table="shadow_lines")})
+"""
+
+ELIGIBLE_NAMES_SQL = f"""
+SELECT DISTINCT snapshot_id, f[1] AS name
+FROM ({_SPLIT_LINES.format(table="passwd_lines")})
+WHERE {_REGULAR_UID}
+"""
+
+ROSTER_COUNT_SQL = f"""
+WITH cur AS (
+    SELECT inbound_id, max(snapshot_id) AS snapshot_id FROM snapshots WHERE kind = 'export' GROUP BY inbound_id
+),
+regular AS (
+    SELECT DISTINCT snapshot_id, f[1] AS name FROM ({_SPLIT_LINES.format(table="passwd_lines")}) WHERE {_REGULAR_UID}
+),
+shadow AS (
+    SELECT snapshot_id, line_no, f[1] AS name FROM ({_SPLIT_LINES.format(table="shadow_lines")})
+)
+SELECT cur.inbound_id, cur.snapshot_id, count(regular.name) AS total, count(regular.name) > 0 AS proceed
+FROM cur
+LEFT JOIN shadow ON shadow.snapshot_id = cur.snapshot_id
+LEFT JOIN regular ON regular.snapshot_id = shadow.snapshot_id AND regular.name = shadow.name
+GROUP BY cur.inbound_id, cur.snapshot_id
+"""

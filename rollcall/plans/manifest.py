@@ -92,3 +92,41 @@ def scope_sync_status(spark: SparkSession, root: str) -> DataFrame:
         .select("inbound_id", "last_sync_ms", "latest_export", "latest_now_ms",
                 F.coalesce(pending, F.lit(False)).alias("pending"))
     )
+
+
+# Reference SQL (DuckDB) for the scope and manifest views, used to test them.
+SCOPE_LABELS_SQL = """
+SELECT id, remark, protocol, port,
+       '[' || CAST(id AS VARCHAR) || '] ' || COALESCE(remark, '') || ' - ' || COALESCE(protocol, '')
+       || ' :' || CAST(port AS VARCHAR) AS label
+FROM inbounds
+"""
+
+SNAPSHOT_INVENTORY_SQL = """
+WITH s AS (
+    SELECT snapshot_id, min(inbound_id) AS inbound_id, min(kind) AS kind, min(now_ms) AS now_ms,
+           min(arrived_at) AS arrived_at, count(*) AS copies
+    FROM snapshots GROUP BY snapshot_id
+),
+p AS (SELECT snapshot_id, count(DISTINCT line_no) AS n FROM passwd_lines GROUP BY snapshot_id),
+h AS (SELECT snapshot_id, count(DISTINCT line_no) AS n FROM shadow_lines GROUP BY snapshot_id),
+r AS (SELECT snapshot_id, count(DISTINCT line_no) AS n FROM roster_lines GROUP BY snapshot_id)
+SELECT s.snapshot_id, s.inbound_id, s.kind, s.now_ms, s.arrived_at, s.copies,
+       COALESCE(p.n, 0) AS passwd, COALESCE(h.n, 0) AS shadow, COALESCE(r.n, 0) AS roster,
+       COALESCE(p.n, 0) + COALESCE(h.n, 0) + COALESCE(r.n, 0) = 0 AS empty
+FROM s
+LEFT JOIN p ON p.snapshot_id = s.snapshot_id
+LEFT JOIN h ON h.snapshot_id = s.snapshot_id
+LEFT JOIN r ON r.snapshot_id = s.snapshot_id
+"""
+
+LATE_SNAPSHOTS_SQL = """
+WITH d AS (
+    SELECT snapshot_id, min(inbound_id) AS inbound_id, min(kind) AS kind, min(arrived_at) AS arrived_at
+    FROM snapshots GROUP BY snapshot_id
+)
+SELECT s.snapshot_id, s.inbound_id, s.kind, s.arrived_at, max(o.snapshot_id) AS superseded_by
+FROM d s JOIN d o ON o.inbound_id = s.inbound_id AND o.arrived_at < s.arrived_at
+GROUP BY s.snapshot_id, s.inbound_id, s.kind, s.arrived_at
+HAVING max(o.snapshot_id) > s.snapshot_id
+"""

@@ -264,3 +264,44 @@ def publish_state(spark: SparkSession, root: str) -> DataFrame:
     run.write("client_traffics", traffic)
     run.commit(p.now_ms)
     return published_runs(spark, state_root)
+
+
+# Reference SQL (DuckDB) for the panel audits, used to test them.
+GUESSABLE_CREDENTIALS_SQL = """
+SELECT id, email,
+       COALESCE(uuid = email, false) AS uuid_is_email,
+       COALESCE(password = email, false) AS password_is_email,
+       COALESCE(sub_id = email, false) AS sub_id_is_email
+FROM panel_clients
+WHERE uuid = email OR password = email OR sub_id = email
+"""
+
+UNLINKED_CLIENTS_SQL = """
+SELECT id, email, expiry_time, enable
+FROM panel_clients c
+WHERE NOT EXISTS (SELECT 1 FROM client_inbounds l WHERE l.client_id = c.id)
+"""
+
+DANGLING_LINKS_SQL = """
+WITH pairs AS (SELECT DISTINCT client_id, inbound_id FROM client_inbounds),
+flags AS (
+    SELECT client_id, inbound_id,
+           NOT EXISTS (SELECT 1 FROM panel_clients c WHERE c.id = pairs.client_id) AS no_client,
+           NOT EXISTS (SELECT 1 FROM inbounds s WHERE s.id = pairs.inbound_id) AS no_scope
+    FROM pairs
+)
+SELECT client_id, inbound_id,
+       CASE WHEN no_client AND no_scope THEN 'both' WHEN no_client THEN 'client' ELSE 'scope' END AS missing
+FROM flags
+WHERE no_client OR no_scope
+"""
+
+LINK_COUNTS_SQL = """
+SELECT client_id, count(*) AS links FROM client_inbounds WHERE client_id IS NOT NULL GROUP BY client_id
+"""
+
+UNEXPIRED_TRAFFIC_SQL = """
+SELECT inbound_id, email, enable, up, down, expiry_time, total, reset
+FROM client_traffics
+WHERE NOT COALESCE(expiry_time > 0 AND expiry_time < 1728000000000, false)
+"""
