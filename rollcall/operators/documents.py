@@ -131,12 +131,17 @@ def parse_documents(inbounds: DataFrame) -> DataFrame:
 def stored_documents(inbounds: DataFrame) -> DataFrame:
     """``parse_documents`` computed once and stored in the session's shared checkpoint folder.
 
-    Parsing is the costliest per-row step and a large document is parsed by a single task. Storing
-    the parsed rows cuts the lineage: the classification, the explode and the rebuild all read the
-    stored form, and Catalyst cannot copy the parse into filters it pushes below the projection.
+    Parsing is the costliest per-row step and a large document is parsed by a single task. The
+    scope table is small in bytes, so it often arrives as one partition; the rows are spread over
+    all cores by id first, with the count given so adaptive execution does not merge them back, and
+    the stored form keeps that spread for the explode and merge that follow. Storing the parsed rows
+    cuts the lineage: the classification, the explode and the rebuild all read the stored form, and
+    Catalyst cannot copy the parse into filters it pushes below the projection.
     """
-    shared_dir(inbounds.sparkSession)
-    return parse_documents(inbounds).checkpoint(eager=True)
+    spark = inbounds.sparkSession
+    shared_dir(spark)
+    spread = inbounds.repartition(spark.sparkContext.defaultParallelism, "id")
+    return parse_documents(spread).checkpoint(eager=True)
 
 
 def document_health(inbounds: DataFrame) -> DataFrame:
