@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.llm.storage import stored
+
 #: Notices by family: the first class is text without a licence.
 FAMILIES = ("none", "apache", "bsd", "cc-by", "cc-by-nc", "cc-by-sa", "gpl", "mit", "mpl", "reserved")
 NOTICES = (
@@ -106,7 +108,7 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float]:
 
     That is the highest chance it gives to any line without a licence among those it has not learnt from.
     """
-    known = examples(docs).cache()
+    known = stored(examples(docs).coalesce(1))  # bounded by the notices and the sample
     sizes = known.groupBy("label").agg((1 / F.count(F.lit(1))).alias("weight"))
     stages = [
         HashingTF(inputCol="words", outputCol="word_vector", numFeatures=FEATURES, binary=True),
@@ -117,7 +119,6 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float]:
     model = Pipeline(stages=stages).fit(known.where(~F.col("held_out") | (F.col("label") > 0)).join(sizes, "label"))
     plain = model.transform(known.where("held_out and label = 0"))
     highest = plain.agg(F.max(1 - vector_to_array("probability")[0])).first()[0]
-    known.unpersist()
     return model, max(LEAST_CHANCE, highest or 0.0)
 
 
