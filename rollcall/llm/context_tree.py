@@ -127,14 +127,10 @@ def _weighted(nodes: DataFrame, below: Column | None) -> DataFrame:
     return nodes.select("node", "zeros", "ones", "evidence", F.exp(F.col("own") - math.log(2) - F.col("evidence")).alias("stop"))
 
 
-def _decisions(counts: DataFrame) -> DataFrame:
-    """The eight decisions of every byte string: the node in the deepest contexts, and the way taken."""
-    byte = F.col("key").bitwiseAND(F.lit(255))
-    steps = []
-    for k in range(8):
-        node = F.col("key") - byte + (1 << k) + F.shiftright(byte, 8 - k)
-        steps.append(F.struct(node.alias("node"), F.shiftright(byte, 7 - k).bitwiseAND(F.lit(1)).alias("way")))
-    return counts.select("key", "n", F.inline(F.array(*steps)))
+def _steps(key: Column) -> list[tuple[Column, Column]]:
+    """The eight decisions for the last byte of a string: the bits before each, led by a 1, and the way taken."""
+    byte = key.bitwiseAND(F.lit(255))
+    return [((1 << k) + F.shiftright(byte, 8 - k), F.shiftright(byte, 7 - k).bitwiseAND(F.lit(1))) for k in range(8)]
 
 
 def byte_scores(counts: DataFrame) -> DataFrame:
@@ -144,7 +140,11 @@ def byte_scores(counts: DataFrame) -> DataFrame:
     for the value of a string that the corpus does not have.
     """
     taken = F.sum(F.when(F.col("way") == 1, F.col("n")).otherwise(0))
-    leaves = _decisions(counts).groupBy("node").agg((F.sum("n") - taken).alias("zeros"), taken.alias("ones"))
+    counts = counts.withColumn("context", F.shiftright("key", 8))
+    context = F.shiftleft("context", 8)
+    steps = F.array(*[F.struct((context + bits).alias("node"), way.alias("way")) for bits, way in _steps(F.col("key"))])
+    leaves = counts.repartition("context").select("context", "n", F.inline(steps)).groupBy("context", "node")
+    leaves = leaves.agg((F.sum("n") - taken).alias("zeros"), taken.alias("ones"))
     levels = [stored(_weighted(leaves, None))]
     for depth in range(DEPTH - 1, -1, -1):
         parent = F.col("node").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("node")
@@ -163,8 +163,13 @@ def byte_scores(counts: DataFrame) -> DataFrame:
         nodes = nodes.withColumn("estimate", estimate)
         mix = F.col("mix") + F.col("rest") * F.col("stop") * F.col("estimate")
         mixed = nodes.select("node", mix.alias("mix"), (F.col("rest") * (1 - F.col("stop"))).alias("rest"), F.col("estimate").alias("above"))
-    chance = F.when(F.col("way") == 1, F.col("mix")).otherwise(1 - F.col("mix"))
-    return _decisions(counts).join(mixed.select("node", "mix"), "node").groupBy("key").agg(F.sum(F.log10(chance)).alias("value"))
+    odds = F.map_from_entries(F.collect_list(F.struct(F.col("node").bitwiseAND(F.lit(255)), "mix"))).alias("odds")
+    odds = mixed.groupBy(F.shiftright("node", 8).alias("context")).agg(odds)
+    value = F.lit(0.0)
+    for bits, way in _steps(F.col("key")):
+        one = F.element_at("odds", bits)
+        value = value + F.log10(F.when(way == 1, one).otherwise(1 - one))
+    return counts.join(odds, "context").select("key", value.alias("value"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
