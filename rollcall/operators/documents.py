@@ -2,7 +2,7 @@
 
 A document is an object with a ``clients`` array of member objects plus sibling keys the sync does
 not interpret (``decryption``, ``fallbacks``, ...). Members are keyed by ``email``, a case-sensitive
-login name. Parsing happens once per document with ``try_parse_json``; objects are held as
+login name. Parsing happens once per document; objects are held as
 ``map<string, variant>`` so unknown keys and nested values survive a rewrite unchanged in value.
 
 Documents are classified before any merge. A null, empty or one-byte document is *repaired* into an
@@ -79,6 +79,33 @@ def repair_document(inbounds: DataFrame) -> DataFrame:
     )
 
 
+def single_json(text: Column) -> Column:
+    """The text as a variant if it is one JSON value and nothing else.
+
+    Spark's parser stops after the first value, so the text is read as the first of two array elements:
+    anything that follows it breaks the array or adds to it.
+    """
+    both = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
+    return F.when(F.size(both) == 2, both[0])
+
+
+def read_apart(text: Column) -> Column:
+    """A document read as ``text, siblings, clients``, for documents larger than a variant can be.
+
+    ``text`` is the document without white space, null unless it is a single JSON value; ``clients`` has a
+    variant for each member, and ``siblings`` the other keys, with a 0 in place of the array. Both are null
+    where a key is repeated. Members are parsed one by one, so only a single member is limited in size.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    both = F.from_json(F.concat(F.lit('{"doc":'), text, F.lit(',"end":1}')), "map<string,string>", strict)
+    whole = F.when((F.size(both) == 2) & both["end"].isNotNull(), both["doc"])
+    array = F.concat(F.lit('"clients":'), F.from_json(whole, "map<string,string>", strict)["clients"])
+    rest = as_object(F.try_parse_json(F.replace(whole, array, F.lit('"clients":0'))))
+    clients = F.from_json(whole, "struct<clients: array<variant>>", strict)["clients"]
+    siblings = F.when(clients.isNotNull(), rest)
+    return F.struct(whole.alias("text"), siblings.alias("siblings"), F.when(siblings.isNotNull(), clients).alias("clients"))
+
+
 def parse_documents(inbounds: DataFrame) -> DataFrame:
     """Every inbounds row with its document classified and parsed.
 
@@ -92,8 +119,7 @@ def parse_documents(inbounds: DataFrame) -> DataFrame:
     top = F.col("_top")
     arr = F.col("_arr")
     raw_clients = F.col("_raw_clients")
-    # Spark's parser rejects repeated keys; a lenient re-read tells them apart from broken text.
-    lenient_object = F.get_json_object(s, "$").startswith("{")
+    apart = F.col("_apart")
     clients_kind = (
         F.when(raw_clients.isNull() | F.is_variant_null(raw_clients), F.lit("absent"))
         .when(arr.isNotNull(), F.lit("array"))
@@ -103,7 +129,7 @@ def parse_documents(inbounds: DataFrame) -> DataFrame:
     bad_element = F.exists(arr, lambda e: as_string(as_object(e).getItem("email")).isNull())
     status = (
         F.when(rep, F.lit(REPAIRED))
-        .when(F.col("_v").isNull() & F.coalesce(lenient_object, F.lit(False)), F.lit(DUPLICATE_KEY))
+        .when(top.isNull() & F.coalesce(apart["text"].startswith("{"), F.lit(False)), F.lit(DUPLICATE_KEY))
         .when(top.isNull(), F.lit(MALFORMED))
         .when(clients_kind.isin("absent", "false"), F.lit(NO_CLIENTS))
         .when(clients_kind == "other", F.lit(CLIENTS_NOT_ARRAY))
@@ -115,16 +141,17 @@ def parse_documents(inbounds: DataFrame) -> DataFrame:
     readable = F.col("status").isin(*READABLE)
     return (
         inbounds.withColumn("repaired", needs_repair(s))
-        .withColumn("_v", F.when(~F.col("repaired"), F.try_parse_json(s)))
-        .withColumn("_top", as_object(F.col("_v")))
+        .withColumn("_v", F.when(~F.col("repaired"), single_json(s)))
+        .withColumn("_apart", F.when(~F.col("repaired") & F.col("_v").isNull(), read_apart(s)))
+        .withColumn("_top", F.coalesce(as_object(F.col("_v")), apart["siblings"]))
         .withColumn("_raw_clients", top.getItem("clients"))
-        .withColumn("_arr", as_array(raw_clients))
+        .withColumn("_arr", F.coalesce(as_array(raw_clients), apart["clients"]))
         .withColumn("status", status)
         .withColumn("members", F.when(arr.isNotNull(), F.size(arr)).otherwise(F.lit(0)))
         .withColumn("usable", F.col("status").isin(*USABLE))
         .withColumn("doc", F.when(rep, repaired_doc).when(readable, top))
         .withColumn("clients", F.when(readable, F.coalesce(arr, empty)))
-        .drop("_v", "_top", "_raw_clients", "_arr")
+        .drop("_v", "_apart", "_top", "_raw_clients", "_arr")
     )
 
 
@@ -318,10 +345,13 @@ def nest_clients(merged: DataFrame, json_col: str = "member_json") -> DataFrame:
 def rebuild_settings(doc: Column, clients_json: Column, protocol: Column) -> Column:
     """The new settings text: the old document with clients replaced and the vless rules applied.
 
-    Sibling keys keep their values; the result is compact JSON.
+    Sibling keys keep their values; the result is compact JSON. The array is joined in as text, so it may be
+    of any size.
     """
-    new_doc = set_key(doc, "clients", F.parse_json(clients_json))
-    return F.to_json(default_fallbacks(force_decryption(new_doc, protocol), protocol))
+    siblings = F.map_filter(doc, lambda k, _v: k != "clients")
+    kept = F.to_json(default_fallbacks(force_decryption(siblings, protocol), protocol))
+    opening = F.when(kept == "{}", F.lit("{")).otherwise(F.concat(F.left(kept, F.length(kept) - 1), F.lit(",")))
+    return F.concat(opening, F.lit('"clients":'), clients_json, F.lit("}"))
 
 
 def update_documents(inbounds: DataFrame, new_settings: DataFrame) -> DataFrame:
