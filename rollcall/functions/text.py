@@ -14,7 +14,6 @@ MS_PER_DAY = 86_400_000
 
 DIGITS = r"\A[0-9]+\z"
 NEGATIVE_INT = r"\A-[0-9]+\z"
-DASH_SIGNED_INT = r"\A-?[0-9]+\z"
 SIGNED_INT = r"\A[+-]?[0-9]+\z"
 
 
@@ -65,8 +64,8 @@ def days_field_to_ms(days: Column) -> Column:
 
 
 def is_junk_days(days: Column) -> Column:
-    """True when an expiry-day field is present and non-empty but not a '-'-optionally signed integer."""
-    return days.isNotNull() & (days != "") & ~days.rlike(DASH_SIGNED_INT)
+    """True when an expiry-day field can't be turned into a time: other text, or beyond 64 bits."""
+    return days_field_to_ms(days).isNull()
 
 
 def signed_long(c: Column) -> Column:

@@ -14,8 +14,7 @@ from rollcall.operators import documents as doc
 from rollcall.operators import panel as pn
 from rollcall.operators.ranking import assign_surrogate_ids
 from rollcall.plans import checks
-from rollcall.plans.sync import DEFAULT_NOW_MS
-from rollcall.plans.sync import sync_state_root
+from rollcall.plans.sync import DEFAULT_NOW_MS, load_state, require_valid_keys, sync_state_root
 from rollcall.sources.state import Run, published_runs
 from rollcall.sources.tables import Tables
 
@@ -252,8 +251,10 @@ def reconcile_tables(spark: SparkSession, root: str) -> DataFrame:
 def publish_state(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile the tables from the stored documents and publish all four as one run.
 
-    Returns the commit log of the state folder: a reader sees the tables of the latest committed run.
+    Refuses to when the stored tables' keys are not safe. Returns the commit log of the state folder: a
+    reader sees the tables of the latest committed run.
     """
+    require_valid_keys(load_state(spark, root, None))
     p = PanelSync(spark, root)
     clients, links, traffic = _reconcile(p)
     state_root = sync_state_root(spark, "publish_state")
@@ -262,6 +263,7 @@ def publish_state(spark: SparkSession, root: str) -> DataFrame:
     run.write("client_inbounds", links)
     run.write("panel_clients", clients.select(*pn.CLIENT_COLUMNS))
     run.write("client_traffics", traffic)
+    run.write("sync_log", p.t.sync_log)
     run.commit(p.now_ms)
     return published_runs(spark, state_root)
 

@@ -12,7 +12,6 @@ reads them back: the document rewrite, the three tables and the result share one
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +34,15 @@ from rollcall.operators.rosters import format_roster_line, roster_from_saved
 from rollcall.operators.snapshots import ROSTER, current_exports, latest_by_kind
 from rollcall.plans.checks import validate_state_keys
 from rollcall.session import shared_dir
-from rollcall.sources.state import Run, latest_run, read_state
+from rollcall.sources.state import Run, latest_run, read_state, read_state_or_empty
 from rollcall.sources.tables import Tables
 
 # Clock of the bundled example tables (2024-10-04 00:00 UTC); jobs take ``now_ms`` as an argument.
 DEFAULT_NOW_MS = 1728000000000
 
 STATE_TABLES = ("inbounds", "panel_clients", "client_inbounds", "client_traffics", "sync_log")
+APPLIED_SCHEMA = "inbound_id bigint, snapshot_id bigint"
+SCOPE_MEMBERS_SCHEMA = "inbound_id bigint, email string, expiry_time bigint, snapshot_id bigint"
 
 
 def restrict(lines: DataFrame, snapshot_ids: DataFrame) -> DataFrame:
@@ -155,7 +156,6 @@ def apply_sync(
     state_root: str,
     save_rosters: bool = True,
     per_scope_now: bool = False,
-    before_commit: Callable[[Run, DataFrame, DataFrame], None] | None = None,
     docs: DataFrame | None = None,
 ) -> tuple[str, DataFrame]:
     """Merge the rows of the scopes ``report`` lets through and publish the new state as one run.
@@ -164,9 +164,10 @@ def apply_sync(
     ``sync_log`` (one row per synced scope), ``sync_report`` and, with ``save_rosters``, the saved
     roster text of each synced scope. The report is written first and read back, so the plan is
     computed once however many steps consult it. With ``per_scope_now`` each scope's members and log
-    row take the ``now_ms`` of its report row; the table steps use ``now_ms``. ``before_commit(run,
-    members, report)`` may write further tables into the run. ``docs`` are the parsed documents of ``state["inbounds"]`` when the
-    caller already holds them. Returns the run name and the members read back.
+    row take the ``now_ms`` of its report row; the table steps use ``now_ms``. ``docs`` are the parsed
+    documents of ``state["inbounds"]`` when the caller already holds them. Every run also says which
+    snapshot each scope has last taken and which members it gave, so manual and repeat syncs can take
+    turns on one state folder. Returns the run name and the members read back.
     """
     require_valid_keys(state)
     if docs is None:
@@ -203,12 +204,22 @@ def apply_sync(
             "inbound_id", "ord", format_roster_line(F.col("email"), F.col("expiry_ms")).alias("line")
         )
         run.write_text("rosters", lines.where(F.col("expiry_ms").isNotNull()))
-    if before_commit is not None:
-        before_commit(run, members, report)
+    record_applied(run, members, report)
     run.commit(now_ms)
     return run.run, members
 
 
+def record_applied(run: Run, members: DataFrame, report: DataFrame) -> None:
+    """Write ``applied``, the newest snapshot each scope has taken, and ``scope_members``, its members."""
+    done = report.where(F.col("skip_reason").isNull()).select("inbound_id", "snapshot_id")
+    applied = read_state_or_empty(run.spark, run.state_root, "applied", APPLIED_SCHEMA).unionByName(done)
+    run.write("applied", applied.groupBy("inbound_id").agg(F.max("snapshot_id").alias("snapshot_id")))
+    others = read_state_or_empty(run.spark, run.state_root, "scope_members", SCOPE_MEMBERS_SCHEMA)
+    others = others.join(done, "inbound_id", "left_anti")
+    own = members.join(done, "inbound_id").select("inbound_id", "email", F.col("roster_expiry").alias("expiry_time"), "snapshot_id")
+    run.write("scope_members", others.unionByName(own))
+
+
 def sync_state_root(spark: SparkSession, job: str) -> str:
     """A new state folder for one job invocation inside the session's shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/rollcall/{job}/{uuid.uuid4().hex}"

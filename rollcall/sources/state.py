@@ -33,12 +33,12 @@ def published_runs(spark: SparkSession, state_root: str) -> DataFrame | None:
 
 
 def latest_run(spark: SparkSession, state_root: str) -> dict | None:
-    """The newest published run as ``{"run": ..., "seq": ...}``, or None before the first publish."""
+    """The newest published run as ``{"run", "seq", "tables"}``, or None before the first publish."""
     log = published_runs(spark, state_root)
     if log is None:
         return None
-    row = log.orderBy(F.col("seq").desc()).select("run", "seq").first()
-    return None if row is None else {"run": row["run"], "seq": row["seq"]}
+    row = log.orderBy(F.col("seq").desc()).select("run", "seq", "tables").first()
+    return None if row is None else row.asDict()
 
 
 class Run:
@@ -92,6 +92,14 @@ def read_state(spark: SparkSession, state_root: str, name: str, run: str | None
     return spark.read.parquet(f"{_run_path(state_root, run)}/{name}")
 
 
+def read_state_or_empty(spark: SparkSession, state_root: str, name: str, schema: str) -> DataFrame:
+    """Table ``name`` of the latest run, or no rows where there is no run yet or it has no such table."""
+    latest = latest_run(spark, state_root)
+    if latest is None or name not in latest["tables"]:
+        return spark.createDataFrame([], schema)
+    return read_state(spark, state_root, name, latest["run"])
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a report table (a quarantine of bad lines, a skip report) to a new folder."""
     df.write.mode("errorifexists").parquet(path)
