@@ -64,7 +64,12 @@ def days_field_to_ms(days: Column) -> Column:
 
 
 def is_junk_days(days: Column) -> Column:
-    """True when an expiry-day field can't be turned into a time: other text, or beyond 64 bits."""
+    """True when an expiry-day field is present and non-empty but not a '-'-optionally signed integer."""
+    return days.isNotNull() & (days != "") & ~days.rlike(r"\A-?[0-9]+\z")
+
+
+def is_unusable_days(days: Column) -> Column:
+    """True when an expiry-day field gives no time: junk, or a day count beyond 64 bits of milliseconds."""
     return days_field_to_ms(days).isNull()
 
 

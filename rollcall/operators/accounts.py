@@ -20,7 +20,7 @@ from rollcall.functions.text import (
     days_field_to_ms,
     digits_to_long,
     field,
-    is_junk_days,
+    is_unusable_days,
     strip_trailing_cr,
 )
 
@@ -132,15 +132,15 @@ def roster_from_exports(
     """The roster rows of every export: ``snapshot_id, ord, email, expiry_ms, junk``.
 
     ``ord`` is the shadow line number; ``expiry_ms`` is null and ``junk`` true when field 8 is
-    present, non-empty and not an integer (such a line makes its scope unsafe to sync).
+    present, non-empty and not an integer that fits (such a line makes its scope unsafe to sync).
     """
     days = F.col("expire_days")
     return eligible_accounts(shadow_lines, passwd_lines, uid_lo, uid_hi).select(
         "snapshot_id",
         F.col("line_no").alias("ord"),
         F.col("name").alias("email"),
-        F.when(~is_junk_days(days), days_field_to_ms(days)).alias("expiry_ms"),
-        is_junk_days(days).alias("junk"),
+        days_field_to_ms(days).alias("expiry_ms"),
+        is_unusable_days(days).alias("junk"),
     )
 
 

@@ -12,11 +12,17 @@ from rollcall.functions.text import colon_fields, field, is_digits, is_junk_days
 from rollcall.operators import accounts as acc
 from rollcall.operators.rosters import blank_fields, format_roster_line, scan_roster as scan_roster_lines
 from rollcall.operators.snapshots import EXPORT, current_exports, distinct_snapshots
-from rollcall.plans.sync import export_roster_rows, restrict
-from rollcall.sources.state import write_text_by_scope
+from rollcall.plans.sync import export_roster_rows, restrict, sync_state_root
+from rollcall.sources.state import write_table, write_text_by_scope
 from rollcall.sources.tables import Tables
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as a table in a new folder and read back, so that its steps run once."""
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def scan_passwd(spark: SparkSession, root: str) -> DataFrame:
     """Passwd lines parsed by position into name and uid, with ``ok`` for readable lines."""
     return acc.scan_passwd(Tables(spark, root).passwd_lines)
@@ -60,7 +66,10 @@ def dedupe_roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bad_account_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Export lines a sync must not trust, with the reason: blank, short, uid or junk_expiry."""
+    """Export lines a sync must not trust, with the reason: blank, short, uid or junk_expiry.
+
+    They are kept in a quarantine table in the session's shared folder.
+    """
     t = Tables(spark, root)
 
     def parsed(lines: DataFrame) -> DataFrame:
@@ -80,11 +89,12 @@ def bad_account_lines(spark: SparkSession, root: str) -> DataFrame:
         is_junk_days(field(F.col("_f"), 8)), F.lit("junk_expiry")
     )
     cols = ["file", "snapshot_id", "line_no", "reason", "line"]
-    return (
+    bad = (
         p.withColumn("reason", p_reason).withColumn("file", F.lit("passwd")).select(*cols)
         .unionByName(s.withColumn("reason", s_reason).withColumn("file", F.lit("shadow")).select(*cols))
         .where(F.col("reason").isNotNull())
     )
+    return _written(bad, f"{sync_state_root(spark, 'bad_account_lines')}/quarantine")
 
 
 def duplicate_roster_names(spark: SparkSession, root: str) -> DataFrame:
@@ -147,12 +157,19 @@ def approx_distinct_accounts(spark: SparkSession, root: str, rsd: float = 0.01)
 
 
 def extract_roster(spark: SparkSession, root: str) -> DataFrame:
-    """The ordered roster of every export: stage 1 of a sync, junk expiries as null."""
+    """The ordered roster of every export: stage 1 of a sync, junk expiries as null.
+
+    The rows are also saved as text, one folder per snapshot, in the session's shared folder.
+    """
     t = Tables(spark, root)
     exports = distinct_snapshots(t.snapshots).where(F.col("kind") == EXPORT).select(
         "snapshot_id", "inbound_id", "now_ms"
     )
-    return export_roster_rows(t, exports).select("snapshot_id", "inbound_id", "email", "expiry_ms", "ord")
+    folder = sync_state_root(spark, "extract_roster")
+    rows = export_roster_rows(t, exports).select("snapshot_id", "inbound_id", "email", "expiry_ms", "ord")
+    rows = _written(rows, f"{folder}/rows")
+    save_rosters(rows, f"{folder}/rosters")
+    return rows
 
 
 def save_rosters(roster: DataFrame, path: str) -> None:
@@ -161,16 +178,21 @@ def save_rosters(roster: DataFrame, path: str) -> None:
     lines = roster.where(F.col("expiry_ms").isNotNull()).select(
         "snapshot_id", "ord", format_roster_line(F.col("email"), F.col("expiry_ms")).alias("line")
     )
-    write_text_by_scope(lines, path, key="snapshot_id")
+    write_text_by_scope(lines, path, one_file_per_scope=False, key="snapshot_id")
 
 
 def write_roster(spark: SparkSession, root: str) -> DataFrame:
-    """The saved-roster text lines of each scope's current export, junk lines left out."""
+    """The saved-roster text lines of each scope's current export, junk lines left out.
+
+    They are also written as one text file per scope, in a new folder of the session's shared folder.
+    """
     t = Tables(spark, root)
+    folder = sync_state_root(spark, "write_roster")
     rows = export_roster_rows(t).where(~F.col("junk"))
-    return rows.select(
-        "inbound_id", "ord", format_roster_line(F.col("email"), F.col("expiry_ms")).alias("line")
-    )
+    line = format_roster_line(F.col("email"), F.col("expiry_ms")).alias("line")
+    lines = _written(rows.select("inbound_id", "ord", line), f"{folder}/rows")
+    write_text_by_scope(lines, f"{folder}/rosters")
+    return lines
 
 
 def count_roster(spark: SparkSession, root: str) -> DataFrame:
@@ -192,12 +214,10 @@ def scan_roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bad_roster_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Saved roster lines that would break a replay, with the reason."""
-    return (
-        scan_roster_lines(Tables(spark, root).roster_lines)
-        .where(~F.col("ok"))
-        .select("snapshot_id", "line_no", "reason", "line")
-    )
+    """Saved roster lines that would break a replay, with the reason, kept in a quarantine table."""
+    bad = scan_roster_lines(Tables(spark, root).roster_lines).where(~F.col("ok"))
+    bad = bad.select("snapshot_id", "line_no", "reason", "line")
+    return _written(bad, f"{sync_state_root(spark, 'bad_roster_lines')}/quarantine")
 
 
 # Reference SQL (DuckDB) for the export scans, used to test them. Lines are de-duplicated, one
