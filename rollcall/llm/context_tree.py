@@ -8,13 +8,15 @@ probability is the code length, so scores of texts compare as compression does.
 
 The tree holds every context of the corpus, so it grows with the corpus and is never sent out whole. Texts
 are dealt into blocks instead: each block names the byte strings and words it has, once each, and gets
-their values back.
+their values back. The tree is cut at depth ``TOP``: the subtrees below are dealt into shards, each worked
+out by one task, and what is above is joined and grouped by Spark.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,10 @@ from pyspark.sql import functions as F
 from rollcall.llm.storage import stored
 
 DEPTH = 5
+#: Subtrees start here, so that none holds more than 256^(DEPTH - TOP + 1) strings.
+TOP = 3
+#: Distinct byte strings in a shard of the tree, on average.
+SHARD_STRINGS = 1 << 18
 #: Bytes of text in a block. A block is read by one task, portion by portion.
 BLOCK_BYTES = 48 << 20
 _PORTION = 1 << 21
@@ -66,12 +72,15 @@ def _portions(texts: pa.ChunkedArray) -> Iterator[tuple[list[int], list[bytes],
 
 
 def strings(parts: list[bytes], before: list[bytes], ends: list[bool]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the ``DEPTH`` bytes before it as one number, the nearest lowest, and the part it is in."""
+    """Each byte with the ``DEPTH`` bytes before it as one number, and the part it is in.
+
+    The byte comes last and its nearest neighbour first, so numbers in order are in the order of the tree.
+    """
     shown = [p + _END * e for p, e in zip(parts, ends)]
     data = np.frombuffer(b"".join(b + s for b, s in zip(before, shown)), np.uint8).astype(np.int64)
     codes = data[DEPTH:].copy()
     for back in range(1, DEPTH + 1):
-        codes |= data[DEPTH - back : len(data) - back] << 8 * back
+        codes |= data[DEPTH - back : len(data) - back] << 8 * (DEPTH + 1 - back)
     sizes = np.array([len(s) for s in shown])
     part = np.repeat(np.arange(len(parts)), sizes)
     return codes[np.arange(len(part)) + DEPTH * part], part
@@ -106,70 +115,130 @@ def _named(block: pa.Table) -> pa.Table:
     return pa.table({"block": number, "key": named["key"], "n": named["n_sum"]})
 
 
-def _log_gamma(x: Column) -> Column:
-    """ln of the gamma function for x > 0: Stirling's series at x + 7, carried back."""
+def _log_gamma(x, log):
+    """ln of the gamma function for x > 0, a column or an array: Stirling's series at x + 7, carried back."""
     y = x + 7
     back = x
     for i in range(1, 7):
         back = back * (x + i)
-    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(back)
+    return (y - 0.5) * log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - log(back)
 
 
-def _weighted(nodes: DataFrame, below: Column | None) -> DataFrame:
-    """Add to each node how well its subtree describes the corpus, and the weight of stopping there."""
-    zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
-    own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
-    nodes = nodes.withColumn("own", own)
-    if below is None:
-        return nodes.select("node", "zeros", "ones", F.col("own").alias("evidence"), F.lit(1.0).alias("stop"))
-    both = F.greatest("own", below) + F.log1p(F.exp(-F.abs(F.col("own") - below))) - math.log(2)
-    nodes = nodes.withColumn("evidence", both)
-    return nodes.select("node", "zeros", "ones", "evidence", F.exp(F.col("own") - math.log(2) - F.col("evidence")).alias("stop"))
+def _estimated(zeros, ones, log):
+    """ln of the probability that the Krichevsky-Trofimov estimate gives to so many zeros and ones."""
+    return _log_gamma(zeros + 0.5, log) + _log_gamma(ones + 0.5, log) - _log_gamma(zeros + ones + 1, log) - math.log(math.pi)
 
 
-def _steps(key: Column) -> list[tuple[Column, Column]]:
-    """The eight decisions for the last byte of a string: the bits before each, led by a 1, and the way taken."""
-    byte = key.bitwiseAND(F.lit(255))
-    return [((1 << k) + F.shiftright(byte, 8 - k), F.shiftright(byte, 7 - k).bitwiseAND(F.lit(1))) for k in range(8)]
+class Level(NamedTuple):
+    """Nodes of one depth for one decision; ``up`` has the node that each node of the next depth hangs on."""
 
+    ids: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    evidence: np.ndarray
+    stop: np.ndarray
+    up: np.ndarray
 
-def byte_scores(counts: DataFrame) -> DataFrame:
-    """``key, value``: log10 of the probability of the last byte of each byte string, given those before it.
 
-    ``counts`` has each string (``key``, see ``strings``) once with its number ``n`` in the corpus; 0 asks
-    for the value of a string that the corpus does not have.
+def _subtrees(keys: np.ndarray, n: np.ndarray, k: int) -> list[Level]:
+    """The nodes for the decision after ``k`` bits of the last byte, from depth ``TOP`` to ``DEPTH``.
+
+    ``keys`` are in order. A node is its context followed by the ``k`` bits; ``up`` of the last level has the
+    leaf of each key.
+    """
+    ids = keys >> (8 - k)
+    new = np.concatenate([[True], ids[1:] != ids[:-1]])
+    first = np.flatnonzero(new)
+    ones = np.add.reduceat(n * (keys >> (7 - k) & 1), first).astype(float)
+    zeros = np.add.reduceat(n, first) - ones
+    levels = [Level(ids[first], zeros, ones, _estimated(zeros, ones, np.log), np.ones(len(first)), np.cumsum(new) - 1)]
+    for _ in range(TOP, DEPTH):
+        below = levels[0]
+        ids, up = np.unique(below.ids >> (8 + k) << k | below.ids & ((1 << k) - 1), return_inverse=True)
+        zeros, ones, under = (np.bincount(up, x) for x in (below.zeros, below.ones, below.evidence))
+        own = _estimated(zeros, ones, np.log) - math.log(2)
+        evidence = np.logaddexp(own, under - math.log(2))
+        levels.insert(0, Level(ids, zeros, ones, evidence, np.exp(own - evidence), up))
+    return levels
+
+
+def _nodes(ids: np.ndarray, k: int) -> np.ndarray:
+    """Nodes of all decisions as one number: the context, then the bits led by a 1."""
+    return ids >> k << 8 | 1 << k | ids & ((1 << k) - 1)
+
+
+def _tops(shard: pa.Table) -> pa.Table:
+    """The nodes at depth ``TOP`` of a shard of the tree."""
+    keys, n = shard["key"].to_numpy(), shard["n"].to_numpy()
+    order = np.argsort(keys)
+    tops = []
+    for k in range(8):
+        top = _subtrees(keys[order], n[order], k)[0]
+        columns = {"node": _nodes(top.ids, k), "zeros": top.zeros, "ones": top.ones, "evidence": top.evidence, "stop": top.stop}
+        tops.append(pa.table(columns))
+    return pa.concat_tables(tops)
+
+
+def _valued(shard: pa.Table, tops: pa.Table) -> pa.Table:
+    """The strings of a shard with their values, from what is mixed down to depth ``TOP``."""
+    keys, n = shard["key"].to_numpy(), shard["n"].to_numpy()
+    order = np.argsort(keys)
+    keys, n, sums = keys[order], n[order], np.zeros(len(keys))
+    nodes = tops["node"].to_numpy()
+    by_node = np.argsort(nodes)
+    for k in range(8):
+        levels = _subtrees(keys, n, k)
+        at = by_node[np.searchsorted(nodes, _nodes(levels[0].ids, k), sorter=by_node)]
+        mix, rest, estimate = (tops[c].to_numpy()[at] for c in ("mix", "rest", "above"))
+        for above, level in zip(levels, levels[1:]):
+            mix, rest, estimate = mix[above.up], rest[above.up], estimate[above.up]
+            seen = level.zeros + level.ones
+            estimate = np.where(seen > 0, (level.ones + 0.5) / (seen + 1), estimate)
+            mix, rest = mix + rest * level.stop * estimate, rest * (1 - level.stop)
+        one = mix[levels[-1].up]
+        sums += np.log10(np.where(keys >> (7 - k) & 1, one, 1 - one))
+    values = np.empty(len(keys))
+    values[order] = sums
+    return pa.table({"key": shard["key"], "blocks": shard["blocks"], "value": values})
+
+
+def _parent(node: str) -> Column:
+    return F.shiftleft(F.shiftright(node, 16), 8).bitwiseOR(F.col(node).bitwiseAND(F.lit(255)))
+
+
+def byte_scores(strings: DataFrame, shards: int) -> DataFrame:
+    """``key, blocks, value``: log10 of the probability of the last byte of each string, given those before it.
+
+    ``strings`` has each string (``key``, see ``strings``) once with its number ``n`` in the corpus and the
+    ``blocks`` that ask for it; those with an ``n`` of 0 are only asked for.
     """
-    taken = F.sum(F.when(F.col("way") == 1, F.col("n")).otherwise(0))
-    counts = counts.withColumn("context", F.shiftright("key", 8))
-    context = F.shiftleft("context", 8)
-    steps = F.array(*[F.struct((context + bits).alias("node"), way.alias("way")) for bits, way in _steps(F.col("key"))])
-    leaves = counts.repartition("context").select("context", "n", F.inline(steps)).groupBy("context", "node")
-    leaves = leaves.agg((F.sum("n") - taken).alias("zeros"), taken.alias("ones"))
-    levels = [stored(_weighted(leaves, None))]
-    for depth in range(DEPTH - 1, -1, -1):
-        parent = F.col("node").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("node")
-        nodes = levels[0].groupBy(parent).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("evidence").alias("below"))
-        levels.insert(0, stored(_weighted(nodes, F.col("below"))))
+    shard = lambda top: F.pmod(F.xxhash64(top), F.lit(shards)).alias("shard")
+    strings = strings.select(shard(F.shiftright("key", 8 * (DEPTH - TOP + 1))), "key", "n", "blocks")
+    schema = "node bigint, zeros double, ones double, evidence double, stop double"
+    levels = [stored(strings.select("shard", "key", "n").groupBy("shard").applyInArrow(_tops, schema))]
+    own = _estimated(F.col("zeros"), F.col("ones"), F.log) - math.log(2)
+    for _ in range(TOP):
+        nodes = levels[0].groupBy(_parent("node").alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), (F.sum("evidence") - math.log(2)).alias("under")
+        )
+        nodes = nodes.withColumn("own", own)
+        evidence = F.greatest("own", "under") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("under"))))
+        nodes = nodes.withColumn("evidence", evidence).withColumn("stop", F.exp(F.col("own") - F.col("evidence")))
+        levels.insert(0, stored(nodes.drop("own", "under")))
 
     mixed = None
-    for depth, nodes in enumerate(levels):
+    for nodes in levels:
         if mixed is None:
             nodes = nodes.select("*", F.lit(0.0).alias("mix"), F.lit(1.0).alias("rest"), F.lit(0.5).alias("above"))
         else:
-            parent = F.col("node").bitwiseAND(F.lit((1 << 8 * depth) - 1))
-            nodes = nodes.withColumn("parent", parent).join(mixed.withColumnRenamed("node", "parent"), "parent")
+            nodes = nodes.withColumn("parent", _parent("node")).join(mixed.withColumnRenamed("node", "parent"), "parent")
         seen = F.col("zeros") + F.col("ones")
         estimate = F.when(seen > 0, (F.col("ones") + 0.5) / (seen + 1)).otherwise(F.col("above"))
         nodes = nodes.withColumn("estimate", estimate)
         mix = F.col("mix") + F.col("rest") * F.col("stop") * F.col("estimate")
         mixed = nodes.select("node", mix.alias("mix"), (F.col("rest") * (1 - F.col("stop"))).alias("rest"), F.col("estimate").alias("above"))
-    odds = F.map_from_entries(F.collect_list(F.struct(F.col("node").bitwiseAND(F.lit(255)), "mix"))).alias("odds")
-    odds = mixed.groupBy(F.shiftright("node", 8).alias("context")).agg(odds)
-    value = F.lit(0.0)
-    for bits, way in _steps(F.col("key")):
-        one = F.element_at("odds", bits)
-        value = value + F.log10(F.when(way == 1, one).otherwise(1 - one))
-    return counts.join(odds, "context").select("key", value.alias("value"))
+    tops = mixed.select(shard(F.shiftright("node", 8)), "*").groupBy("shard")
+    return strings.groupBy("shard").cogroup(tops).applyInArrow(_valued, "key bigint, blocks array<int>, value double")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -190,10 +259,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
     named = texts.groupBy("block").applyInArrow(_named, "block int, key bigint, n bigint")
     named = stored(named.groupBy("key").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")))
     is_word = F.col("key") < 0
-    n, v = named.where(is_word).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    n, v, n_strings = named.agg(
+        F.coalesce(F.sum(F.when(is_word, F.col("n"))), F.lit(0)), F.count_if(is_word & (F.col("n") > 0)), F.count_if(~is_word)
+    ).first()
 
-    values = byte_scores(named.where(~is_word).select("key", "n"))
-    values = named.where(~is_word).select("key", "blocks").join(values, "key")
+    values = byte_scores(named.where(~is_word), math.ceil((n_strings + 1) / SHARD_STRINGS))
     values = values.unionByName(named.where(is_word).select("key", "blocks", F.col("n").cast("double").alias("value")))
     values = values.select(F.explode("blocks").alias("block"), "key", "value")
 

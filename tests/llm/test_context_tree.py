@@ -65,6 +65,7 @@ def lowered(text):
 @pytest.mark.parametrize("block_bytes", [48 << 20, 300])
 def test_scores(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(context_tree, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(context_tree, "SHARD_STRINGS", block_bytes)
     draw = random.Random(4)
     some = lambda: " ".join(draw.choices(["the", "The", "then", "hen", "café", "\t", "x\x00y", "\x1f", "a" * 30], k=draw.randint(0, 25)))
     rows = [(i, some(), "s") for i in range(60)] + [(99, None, "s"), (None, "the hen", "s"), (100, "", None), (7, "the", None), (7, "the", None)]
