@@ -32,7 +32,7 @@ TOP = 3
 SHARD_STRINGS = 1 << 18
 #: Bytes of text in a block. A block is read by one task, portion by portion.
 BLOCK_BYTES = 48 << 20
-_PORTION = 1 << 21
+_PORTION = 1 << 19
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -103,16 +103,28 @@ def words(parts: list[bytes], ends: list[bool]) -> tuple[np.ndarray, np.ndarray]
 
 
 def _named(block: pa.Table) -> pa.Table:
-    """What a block has: byte strings and words with their number in the texts that are learnt from."""
-    learnt, found = ~block["held_out"].to_numpy(), []
+    """What a block has: byte strings and words with their number in the texts that are learnt from.
+
+    Portions are added up whenever they hold twice as much as the sum so far, so memory follows what is distinct.
+    """
+    learnt = ~block["held_out"].to_numpy()
+    total = pa.table({"key": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+    found, waiting = [total], 0
+
+    def added() -> pa.Table:
+        return pa.concat_tables(found).group_by("key").aggregate([("n", "sum")]).rename_columns(["key", "n"])
+
     for rows, parts, before, ends in _portions(block["data"]):
         for keys, part in (strings(parts, before, ends), words(parts, ends)):
             told = pa.array(keys).dictionary_encode()
             n = np.bincount(told.indices.to_numpy(), learnt[np.array(rows)[part]], len(told.dictionary))
             found.append(pa.table({"key": told.dictionary, "n": n.astype(np.int64)}))
-    named = pa.concat_tables(found).group_by("key").aggregate([("n", "sum")])
-    number = pa.repeat(block["block"][0], named.num_rows)
-    return pa.table({"block": number, "key": named["key"], "n": named["n_sum"]})
+            waiting += len(told.dictionary)
+        if waiting > max(_PORTION, 2 * total.num_rows):
+            total = added()
+            found, waiting = [total], 0
+    total = added()
+    return pa.table({"block": pa.repeat(block["block"][0], total.num_rows), "key": total["key"], "n": total["n"]})
 
 
 def _log_gamma(x, log):
