@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.json import as_long
 from rollcall.operators import documents as doc
 from rollcall.operators.accounts import dedupe_roster
-from rollcall.operators.snapshots import EXPORT, ROSTER, distinct_snapshots
+from rollcall.operators.snapshots import EXPORT, ROSTER, distinct_snapshots, with_superseding
 from rollcall.plans.sync import export_roster_rows, plan_scopes, saved_roster_rows
 from rollcall.sources.tables import Tables
 
@@ -74,3 +74,36 @@ def backfill_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Each scope's members and stamps after replaying its full snapshot history in id order."""
     members, _ = replay_history(Tables(spark, root))
     return members
+
+
+def membership_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each unbroken run of membership over the applied snapshots of a scope, as an audit trail.
+
+    Applied are the snapshots that a sync could use and that no newer one had overtaken. A run begins with
+    ``first_snapshot`` at ``joined_at`` and ends at ``left_at``, null while it lasts; ``changed_at`` and
+    ``expiries`` have one entry for the joining and one for each change of expiry. Windows hold the snapshots
+    of one member, or one row per snapshot of a scope.
+    """
+    t = Tables(spark, root)
+    plan, rows = history_plan(t, doc.stored_documents(t.inbounds))
+    valid = plan.where(F.col("skip_reason").isNull()).select("snapshot_id")
+    applied = with_superseding(t.snapshots.join(valid, "snapshot_id", "left_semi")).where(F.col("superseded_by").isNull())
+    in_order = Window.partitionBy("inbound_id").orderBy("snapshot_id")
+    applied = applied.select(
+        "inbound_id", "snapshot_id", "now_ms", F.row_number().over(in_order).alias("r"), F.lead("now_ms").over(in_order).alias("next_ms")
+    )
+    roster = dedupe_roster(rows.drop("inbound_id", "now_ms"), ["snapshot_id"]).join(applied, "snapshot_id")
+    own = Window.partitionBy("inbound_id", "email").orderBy("r")
+    same = (F.lag("r").over(own) == F.col("r") - 1) & (F.lag("expiry_ms").over(own) == F.col("expiry_ms"))
+    present = roster.select("*", (F.col("r") - F.row_number().over(own)).alias("_run"), F.coalesce(same, F.lit(False)).alias("_same"))
+    changes = F.array_sort(F.collect_list(F.when(~F.col("_same"), F.struct("r", "now_ms", "expiry_ms"))))
+    runs = present.groupBy("inbound_id", "email", "_run").agg(
+        F.min("snapshot_id").alias("first_snapshot"),
+        F.min_by("now_ms", "r").alias("joined_at"),
+        F.max_by("next_ms", "r").alias("left_at"),
+        changes.alias("_changes"),
+    )
+    return runs.select(
+        "inbound_id", "email", "first_snapshot", "joined_at", "left_at",
+        F.col("_changes.now_ms").alias("changed_at"), F.col("_changes.expiry_ms").alias("expiries"),
+    )

@@ -157,6 +157,7 @@ def apply_sync(
     save_rosters: bool = True,
     per_scope_now: bool = False,
     docs: DataFrame | None = None,
+    more: dict[str, DataFrame] | None = None,
 ) -> tuple[str, DataFrame]:
     """Merge the rows of the scopes ``report`` lets through and publish the new state as one run.
 
@@ -167,7 +168,8 @@ def apply_sync(
     row take the ``now_ms`` of its report row; the table steps use ``now_ms``. ``docs`` are the parsed
     documents of ``state["inbounds"]`` when the caller already holds them. Every run also says which
     snapshot each scope has last taken and which members it gave, so manual and repeat syncs can take
-    turns on one state folder. Returns the run name and the members read back.
+    turns on one state folder. ``more`` are further tables to keep with the run. Returns the run name and the
+    members read back.
     """
     require_valid_keys(state)
     if docs is None:
@@ -205,6 +207,8 @@ def apply_sync(
         )
         run.write_text("rosters", lines.where(F.col("expiry_ms").isNotNull()))
     record_applied(run, members, report)
+    for name, table in (more or {}).items():
+        run.write(name, table)
     run.commit(now_ms)
     return run.run, members
 

@@ -24,6 +24,11 @@ def _run_path(state_root: str, run: str) -> str:
     return f"{state_root.rstrip('/')}/runs/{run}"
 
 
+def run_table_path(state_root: str, run: str, name: str) -> str:
+    """Where run ``run`` keeps its table or text files ``name``."""
+    return f"{_run_path(state_root, run)}/{name}"
+
+
 def published_runs(spark: SparkSession, state_root: str) -> DataFrame | None:
     """The commit log ``seq, run, published_at_ms, tables``, or None before the first publish."""
     try:
@@ -89,7 +94,7 @@ def read_state(spark: SparkSession, state_root: str, name: str, run: str | None
         if latest is None:
             raise FileNotFoundError(f"no published run under {state_root}")
         run = latest["run"]
-    return spark.read.parquet(f"{_run_path(state_root, run)}/{name}")
+    return spark.read.parquet(run_table_path(state_root, run, name))
 
 
 def read_state_or_empty(spark: SparkSession, state_root: str, name: str, schema: str) -> DataFrame:
