@@ -228,3 +228,17 @@ def reconcile_tables(clients: DataFrame, links: DataFrame, traffic: DataFrame, m
     kept_clients = prune_orphans(upserted, new_links)
     new_traffic = sync_traffic(traffic, members, synced, now_ms, ext)
     return kept_clients, new_links, new_traffic
+
+
+def table_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """What turns ``before`` into ``after``: ``op`` (insert, update or delete) and the row.
+
+    Both have unique ``keys`` and the same columns. A deleted row has its last values.
+    """
+    old, new = F.col("_before"), F.col("_after")
+    same = [old[k].eqNullSafe(new[k]) for k in keys]
+    rows = before.select(F.struct(*before.columns).alias("_before")).join(
+        after.select(F.struct(*before.columns).alias("_after")), same, "full_outer"
+    )
+    op = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(~old.eqNullSafe(new), "update")
+    return rows.select(op.alias("op"), F.coalesce(new, old).alias("_row")).where("op is not null").select("op", "_row.*")

@@ -15,7 +15,7 @@ from rollcall.operators import panel as pn
 from rollcall.operators.ranking import assign_surrogate_ids
 from rollcall.plans import checks
 from rollcall.plans.sync import DEFAULT_NOW_MS, load_state, require_valid_keys, sync_state_root
-from rollcall.sources.state import Run, published_runs
+from rollcall.sources.state import Run, published_runs, write_table
 from rollcall.sources.tables import Tables
 
 
@@ -248,6 +248,50 @@ def reconcile_tables(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def panel_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The changes that bring the panel's tables in line with its documents, for a live panel.
+
+    One row per change: ``table_name, op, inbound_id, client_id, email``. The rows with all their new values
+    are written to the session's shared folder, a table each; there an expired counter that starts again is
+    deleted first and inserted after. New clients have no ``client_id`` here.
+    """
+    p = PanelSync(spark, root)
+    clients = p.clients.select(*pn.CLIENT_COLUMNS)
+    upserted = pn.upsert_clients(p.clients, p.extremes)
+    links = pn.sync_links(p.links, pn.wanted_links(upserted, p.members), p.synced, p.now)
+    kept = pn.prune_orphans(upserted, links).select(*pn.CLIENT_COLUMNS)
+    stored_links = p.links.select(*pn.LINK_COLUMNS).dropDuplicates(["client_id", "inbound_id"])
+    counters = p.traffic.select(*pn.TRAFFIC_COLUMNS)
+    remaining = pn.purge_expired(pn.prune_traffic(counters, p.members, p.synced), p.now)
+    changes = {
+        "panel_clients": pn.table_changes(clients, kept, ["id"]),
+        "client_inbounds": pn.table_changes(stored_links, links, ["client_id", "inbound_id"]),
+        "client_traffics": pn.table_changes(counters, remaining, ["email"]).unionByName(
+            pn.table_changes(remaining, pn.seed_traffic(remaining, p.extremes), ["email"])
+        ),
+    }
+    folder = sync_state_root(spark, "panel_changes")
+    for name, rows in changes.items():
+        write_table(rows, f"{folder}/{name}")
+    written = {name: spark.read.parquet(f"{folder}/{name}") for name in changes}
+    none = F.lit(None).cast("bigint")
+    known = clients.select(F.col("id").alias("client_id"), "email", F.col("id").alias("known_id"))
+    fresh = written["panel_clients"].where("op = 'insert'").select(F.col("id").alias("client_id"), "email", none.alias("known_id"))
+    links = written["client_inbounds"].join(known.unionByName(fresh), "client_id", "left")
+    columns = {
+        "panel_clients": [none, F.when(F.col("op") != "insert", F.col("id")), F.col("email")],
+        "client_inbounds": [F.col("inbound_id"), F.when(F.col("email").isNull(), F.col("client_id")).otherwise(F.col("known_id")), F.col("email")],
+        "client_traffics": [F.col("inbound_id"), none, F.col("email")],
+    }
+    parts = [
+        (links if name == "client_inbounds" else rows).select(
+            F.lit(name).alias("table_name"), "op", *(c.alias(a) for c, a in zip(columns[name], ("inbound_id", "client_id", "email")))
+        )
+        for name, rows in written.items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def publish_state(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile the tables from the stored documents and publish all four as one run.
 

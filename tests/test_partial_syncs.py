@@ -1,4 +1,4 @@
-"""Syncs of chosen scopes, replays of saved files, file imports and the membership trail, against plain Python."""
+"""Partial syncs, file imports, the membership trail and the panel's changes, against plain Python."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ from collections import Counter
 
 import pytest
 
-from rollcall.plans import history, partial_syncs
+from rollcall.plans import history, panel_views, partial_syncs
 from rollcall.sources import state, text_files
 from tests.conftest import rows_of
-from tests.reference_model import Model, load
+from tests.reference_model import Model, load, nn
 
 DAY = 86_400_000
 
@@ -94,3 +94,35 @@ def test_import_of_files(spark, tmp_path):
     assert got == expected
     missing = spark.read.parquet(str(tmp_path / "out" / "incomplete_exports")).collect()
     assert [(r.snapshot_id, r.missing) for r in missing] == [(2, "shadow")]
+
+
+def test_panel_changes(spark, root):
+    model = Model(load(root))
+    tables, expected = model.t, Counter()
+    members, synced = model.stored_members()
+    clients, links, traffic = model.stage3(members, synced)
+    before = {c.id: c for c in tables["panel_clients"].itertuples()}
+    after = {c["id"]: c for c in clients}
+    last = {email: m for (_scope, email), m in sorted(members.items())}
+    for i, c in after.items():
+        if c["is_new"]:
+            expected["panel_clients", "insert", None, None, c["email"]] += 1
+        elif any(nn(getattr(before[i], k)) != c[k] for k in ("expiry_time", "enable", "updated_at")):
+            assert c["email"] in last
+            expected["panel_clients", "update", None, i, c["email"]] += 1
+    expected.update(("panel_clients", "delete", None, i, before[i].email) for i in before.keys() - after.keys())
+    stored = {(r.client_id, r.inbound_id) for r in tables["client_inbounds"].itertuples()}
+    wanted = {(r["client_id"], r["inbound_id"]) for r in links}
+    for op, pairs in (("insert", wanted - stored), ("delete", stored - wanted)):
+        for i, scope in pairs:
+            email = before[i].email if i in before else after[i]["email"] if i in after else None
+            expected["client_inbounds", op, scope, None if i in after and i not in before else i, email] += 1
+    for r in tables["client_traffics"].itertuples():
+        gone = r.inbound_id in synced and (r.inbound_id, r.email) not in members
+        if gone or 0 < (nn(r.expiry_time) or 0) < model.now:
+            expected["client_traffics", "delete", r.inbound_id, None, r.email] += 1
+            continue
+        last.pop(r.email, None)
+    for email in last:
+        expected["client_traffics", "insert", min(s for s, e in members if e == email), None, email] += 1
+    assert rows_of(panel_views.panel_changes(spark, root), ["table_name", "op", "inbound_id", "client_id", "email"]) == expected
