@@ -16,7 +16,8 @@ from rollcall.functions.json import as_long
 from rollcall.operators import documents as doc
 from rollcall.operators.accounts import dedupe_roster
 from rollcall.operators.snapshots import EXPORT, ROSTER, distinct_snapshots, with_superseding
-from rollcall.plans.sync import export_roster_rows, plan_scopes, saved_roster_rows
+from rollcall.plans.sync import export_roster_rows, plan_scopes, saved_roster_rows, sync_state_root
+from rollcall.sources.state import write_table
 from rollcall.sources.tables import Tables
 
 
@@ -71,8 +72,12 @@ def replay_history(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def backfill_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Each scope's members and stamps after replaying its full snapshot history in id order."""
-    members, _ = replay_history(Tables(spark, root))
+    """Each scope's members and stamps after replaying its full snapshot history in id order.
+
+    Snapshots that were skipped are listed with the reason in a table in the session's shared folder.
+    """
+    members, skipped = replay_history(Tables(spark, root))
+    write_table(skipped, f"{sync_state_root(spark, 'backfill_snapshots')}/skipped_snapshots")
     return members
 
 

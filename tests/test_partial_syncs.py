@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pytest
 
-from rollcall.plans import history, panel_views, partial_syncs
+from rollcall.plans import history, merge_views, panel_views, partial_syncs
 from rollcall.sources import state, text_files
 from tests.conftest import rows_of
 from tests.reference_model import Model, load, nn
@@ -126,3 +127,29 @@ def test_panel_changes(spark, root):
     for email in last:
         expected["client_traffics", "insert", min(s for s, e in members if e == email), None, email] += 1
     assert rows_of(panel_views.panel_changes(spark, root), ["table_name", "op", "inbound_id", "client_id", "email"]) == expected
+
+
+def test_rewritten_documents_and_reports(spark, root, tmp_path, monkeypatch):
+    for plans in (merge_views, history):
+        monkeypatch.setattr(plans, "sync_state_root", lambda _spark, job: str(tmp_path / job))
+    model = Model(load(root))
+    plan, merged = model.plan(model.current()), model.merge(model.current())
+    rows = Counter((s, m["pos"], e, m["expiry"], model.as_bool(m["member"].get("enable"))) for (s, e), m in merged.items())
+    assert rows_of(merge_views.reconcile_documents(spark, root), ["inbound_id", "pos", "email", "expiry_time", "enable"]) == rows
+    after = {r.id: r.settings for r in spark.read.parquet(str(tmp_path / "reconcile_documents" / "inbounds")).collect()}
+    merge_views.nest_members(spark, root)
+    new = {r.id: r.settings_new for r in spark.read.parquet(str(tmp_path / "nest_members" / "settings")).collect()}
+    synced = {s for s, (_sid, _n, reason) in plan.items() if reason is None}
+    assert new.keys() == synced and after.keys() == model.docs.keys()
+    for scope, (_protocol, settings) in model.docs.items():
+        if scope in synced:
+            own = sorted(((m["pos"], m["member"]) for (s, _), m in merged.items() if s == scope), key=lambda pair: pair[0])
+            assert json.loads(after[scope])["clients"] == [m for _, m in own] == json.loads(new[scope])["clients"]
+        else:
+            assert after[scope] == settings
+    skipped = spark.read.parquet(str(tmp_path / "reconcile_documents" / "skipped_scopes"))
+    assert rows_of(skipped, ["inbound_id", "skip_reason"]) == Counter((s, r) for s, (_, _, r) in plan.items() if r)
+    history.backfill_snapshots(spark, root)
+    skipped = spark.read.parquet(str(tmp_path / "backfill_snapshots" / "skipped_snapshots"))
+    reasons = {sid: model.plan({s[0]: sid})[s[0]][2] for sid, s in model.snaps.items()}
+    assert rows_of(skipped, ["snapshot_id", "skip_reason"]) == Counter((s, r) for s, r in reasons.items() if r)
