@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -72,6 +72,15 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     return met.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS))
 
 
+def grouped_fingerprints(prints: DataFrame, value: Column) -> DataFrame:
+    """``fingerprint, component, first`` for every fingerprint; ``first`` is the smallest ``value`` of its rows."""
+    groups = connected_components(link_fingerprints(prints))
+    nodes = prints.groupBy("fingerprint").agg(F.min(value).alias("first"))
+    return nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), "first"
+    )
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every document.
 
@@ -81,11 +90,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     other columns are ignored.
     """
     prints = stored(fingerprints(docs))
-    groups = connected_components(link_fingerprints(prints))
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    nodes = nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), "first"
-    )
+    nodes = grouped_fingerprints(prints, F.col("doc_id"))
     least = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
     members = nodes.select("fingerprint", "component").join(least, "component").select("fingerprint", "component_id")
     return prints.join(members, "fingerprint").select(
@@ -94,10 +99,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of near copies, the one with the smallest ``doc_id``."""
-    kept = near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    rows = docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_row")).alias("a")
-    once = rows.join(kept.alias("b"), F.col("a._id").eqNullSafe(F.col("b.doc_id")), "left_semi").dropDuplicates(["_id"])
+    """``docs`` with one row of each group of near copies, the one with the smallest ``doc_id``.
+
+    Rows without a ``doc_id`` come last. The digest of the text tells rows apart that share a ``doc_id`` or
+    have none, so unrelated texts all stay.
+    """
+    text = F.coalesce("text", F.lit(""))
+    prints = stored(docs.select("doc_id", F.sha2(text, 256).alias("sha"), _simhash(text.cast("binary")).alias("fingerprint")))
+    row = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("_id"), F.col("sha").alias("_sha"))
+    kept = grouped_fingerprints(prints, row).groupBy("component").agg(F.min("first").alias("row")).select("row._id", "row._sha")
+    rows = docs.select(F.col("doc_id").alias("_id"), F.sha2(text, 256).alias("_sha"), F.struct("*").alias("_row"))
+    same = F.col("a._id").eqNullSafe(F.col("b._id")) & (F.col("a._sha") == F.col("b._sha"))
+    once = rows.alias("a").join(kept.alias("b"), same, "left_semi").dropDuplicates(["_id", "_sha"])
     return once.select("_row.*")
 
 

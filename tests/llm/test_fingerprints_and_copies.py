@@ -93,6 +93,16 @@ def test_near_copies(docs, no_docs):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(least.values()))
 
 
+def test_unrelated_texts_without_an_id_of_their_own_stay(spark):
+    draw = random.Random(8)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(9)]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:8]] + [(8, texts[8])]
+    again = [(None, texts[0]), (7, texts[4]), (9, texts[8].upper()), (None, texts[8].title())]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows + again, "doc_id bigint, text string").repartition(3))
+    found = sorted(((r.doc_id, r.text.lower()) for r in kept.collect()), key=repr)
+    assert found == sorted(rows, key=repr)
+
+
 def test_links_join_all_prints_within_two_bits(spark):
     draw = random.Random(3)
     centres = [draw.getrandbits(64) for _ in range(30)]
