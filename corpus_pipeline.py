@@ -1,8 +1,9 @@
 """The corpus pipeline: from raw documents to mixed, tokenized training text.
 
 Each stage takes the documents that the stage before it kept and returns those it keeps, with the same
-columns; the last returns the digests of the token ids. Stages are stored in between, so a later stage
-never repeats an earlier one.
+columns; the mix adds each document's position in the training run. The last stage returns positions and
+digests of the token ids in training order. Stages are stored in between, so a later stage never repeats an
+earlier one.
 """
 
 from __future__ import annotations
@@ -27,11 +28,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, "position")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return byte_bpe.token_digests(docs)
+    digests = stored(byte_bpe.token_digests(docs, keep=("position", "doc_id")))  # sorting reads its input twice
+    return digests.orderBy("position", "doc_id")
 
 
 STAGES = [

@@ -106,11 +106,11 @@ def decode(ids: Column, path: str | None = None) -> Column:
     return data(ids)
 
 
-def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
+def token_digests(docs: DataFrame, path: str | None = None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every document, through ids and back.
 
-    A null text is empty and has no tokens. Repeated rows are returned as they come; other columns are
-    ignored.
+    A null text is empty and has no tokens. Repeated rows are returned as they come; of the other columns
+    only those in ``keep`` are returned.
     """
     ranks = ranks_path(path)
 
@@ -123,7 +123,7 @@ def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
             rows.append((len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), data))
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
+    return docs.select(*keep, digests("text").alias("d")).select(*keep, "d.*")
 
 
 def tokenized_documents(spark, sf_dir: str) -> DataFrame:
