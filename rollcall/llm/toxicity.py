@@ -1,9 +1,9 @@
 """Toxicity scores from averaged subword embeddings and a linear softmax, trained together in numpy.
 
-A text is cut into passages; a passage is the average of the embeddings of its character n-grams, hashed
-into a fixed number of buckets. A text is as toxic as its worst passage, in training too, so one insult
-in a long document is neither averaged away nor blamed on the rest. Misspelt words share most of their
-n-grams with the words they come from.
+A passage is any stretch of a text of a fixed length, or a shorter text as a whole. It is the average of the
+embeddings of its character n-grams, hashed into a fixed number of buckets. A text is as toxic as its worst
+passage, in training too, so one insult in a long document is neither averaged away nor blamed on the rest.
+Misspelt words share most of their n-grams with the words they come from.
 """
 
 from __future__ import annotations
@@ -46,10 +46,15 @@ def grams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def worst_passage(weights: np.ndarray, buckets: np.ndarray, valid: np.ndarray) -> tuple[float, int]:
-    """The highest average weight of a passage's n-grams, and the passage."""
-    at = np.arange(0, buckets.shape[1], PASSAGE_BYTES)
-    total = np.add.reduceat(np.where(valid, weights[buckets], 0).sum(0), at)
-    count = np.add.reduceat(valid.sum(0), at)
+    """The highest average weight of a passage's n-grams, and where the passage starts.
+
+    Passages start at every byte, so the score of some words does not depend on how much text is before them.
+    """
+    size = min(PASSAGE_BYTES, buckets.shape[1])
+    total, count = np.zeros(buckets.shape[1] + 1), np.zeros(buckets.shape[1] + 1, np.int64)
+    np.cumsum(np.where(valid, weights[buckets], 0).sum(0), dtype=np.float64, out=total[1:])
+    np.cumsum(valid.sum(0), out=count[1:])
+    total, count = total[size:] - total[:-size], count[size:] - count[:-size]
     average = np.where(count > 0, total / np.maximum(count, 1), 0)
     worst = int(np.argmax(average))
     return float(average[worst]), worst
@@ -59,22 +64,24 @@ def train(texts: list[bytes], labels: list[int]) -> tuple[np.ndarray, float]:
     """The weight of each bucket and the bias; their worst average gives the log odds of toxicity.
 
     Embeddings and softmax learn by AdaGrad from the passage that is worst at the time. As both are
-    linear, their product is all that scoring needs.
+    linear, their product is all that scoring needs. Without texts all weights are 0.
     """
+    if not texts:
+        return np.zeros(1 << BUCKET_BITS, np.float32), 0.0
     draw = np.random.default_rng(0)
     vectors = draw.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     softmax, bias = draw.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)
     seen = [np.full(x.shape, 1e-8, np.float32) for x in (vectors, softmax, bias)]
     target = np.eye(2, dtype=np.float32)[labels]
     bags = [grams(t) for t in texts]
-    for _ in range(EPOCHS if texts else 0):
+    for _ in range(EPOCHS):
         order = draw.permutation(len(texts))
         for i in range(0, len(order), BATCH):
             weights, rows = vectors @ (softmax[:, 1] - softmax[:, 0]), order[i : i + BATCH]
             picked = []
             for r in rows:
                 buckets, valid = bags[r]
-                at = worst_passage(weights, buckets, valid)[1] * PASSAGE_BYTES
+                at = worst_passage(weights, buckets, valid)[1]
                 passage = slice(at, at + PASSAGE_BYTES)
                 picked.append(buckets[:, passage][valid[:, passage]])
             size = np.array([max(1, len(p)) for p in picked], np.float32)[:, None]
