@@ -1,13 +1,14 @@
 """URL filtering by site rules and by a weighted vocabulary.
 
-Rules decide where one fits. Elsewhere an Aho-Corasick automaton finds all terms of the vocabulary in host
-and path in one pass; a term counts only where no letter or digit touches it. One strict term is enough to
-block, soft terms only when several different ones are there.
+Rules on host and path decide where one fits. Elsewhere an Aho-Corasick automaton finds all terms of the
+vocabulary in the whole URL, query and fragment included, in one pass; a term counts only where no letter or
+digit touches it. One strict term is enough to block, soft terms only when several different ones are there.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -76,23 +77,24 @@ def count_terms(text: str, strict: tuple[str, ...] = STRICT, soft: tuple[str, ..
 
 
 @F.pandas_udf(StructType().add("strict_terms", "integer").add("soft_terms", "integer"))
-def vocabulary_terms(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([count_terms(t) for t in texts], columns=["strict_terms", "soft_terms"]).astype("int32")
+def vocabulary_terms(urls: pd.Series) -> pd.DataFrame:
+    """The terms of each URL as it reads once its %-escapes are decoded: ``%20casino`` holds a term."""
+    return pd.DataFrame([count_terms(unquote(u)) for u in urls], columns=["strict_terms", "soft_terms"]).astype("int32")
 
 
 def judge_urls(pages: DataFrame) -> DataFrame:
     """``page_id, host, path, rule, verdict, strict_terms, soft_terms`` for every page.
 
     The verdict is the rule's, or else ``block`` for one strict or ``SOFT_LIMIT`` soft terms and ``allow``
-    for fewer. A null URL or one without ``://`` has an empty host and path and is allowed. Repeated rows
-    are returned as they come; other columns are ignored.
+    for fewer. A null URL or one without ``://`` has an empty host and path, so no rule fits it; its terms
+    count all the same. Repeated rows are returned as they come; other columns are ignored.
     """
     host, path = split_url(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), F.coalesce("url", F.lit("")).alias("url"))
     judged = parts.select(
         "*",
         fitting_rule(F.col("host"), F.col("path")).alias("fit"),
-        vocabulary_terms(F.concat("host", "path")).alias("terms"),
+        vocabulary_terms("url").alias("terms"),
     )
     worded = F.when((F.col("terms.strict_terms") > 0) | (F.col("terms.soft_terms") >= SOFT_LIMIT), "block").otherwise("allow")
     return judged.select(
