@@ -1,8 +1,7 @@
-"""Near-duplicates by SimHash fingerprints, found by multi-index hashing.
+"""Near-duplicates by SimHash fingerprints, found by the Hamming balls around them.
 
-The 64-bit fingerprint is cut into segments. For each segment the index enumerates its Hamming ball of
-radius 1 while the other segments stay as they are, and files the fingerprint under every value so
-reached. Two fingerprints meet under a common value exactly when they differ in two bits or fewer, and
+The index files each 64-bit fingerprint under its own value and under every value that differs from it in
+one bit. Two fingerprints meet under a common value exactly when they differ in two bits or fewer, and
 no value can gather more than 65 different fingerprints, so neither a large group of near copies nor
 frequent wording makes a long list.
 """
@@ -21,8 +20,6 @@ from rollcall.llm.storage import stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-SEGMENTS = 4
-SEGMENT_BITS = 64 // SEGMENTS
 SEED = 42
 _CHUNK = 1 << 16
 
@@ -60,14 +57,14 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     """Links ``a, b`` that join all distinct fingerprints within ``MAX_BITS`` bits of each other.
 
     Fingerprints filed under one value are linked to the smallest of them; links are kept only where
-    the complete distance holds.
+    the complete distance holds. Balls of radius 1 meet up to two bits apart, so a greater ``MAX_BITS`` is
+    an error.
     """
-    balls = [
-        F.expr(f"transform(sequence({s * SEGMENT_BITS}, {(s + 1) * SEGMENT_BITS - 1}), i -> a ^ shiftleft(1L, i))")
-        for s in range(SEGMENTS)
-    ]
+    if MAX_BITS > 2:
+        raise ValueError(f"MAX_BITS is {MAX_BITS}; links are found up to 2 bits")
+    ball = F.expr("transform(sequence(0, 63), i -> a ^ shiftleft(1L, i))")
     filed = prints.select(F.col("fingerprint").alias("a")).distinct()
-    filed = filed.select("a", F.explode(F.concat(F.array("a"), *balls)).alias("value"))
+    filed = filed.select("a", F.explode(F.concat(F.array("a"), ball)).alias("value"))
     met = filed.select("a", F.min("a").over(Window.partitionBy("value")).alias("b"))
     return met.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS))
 

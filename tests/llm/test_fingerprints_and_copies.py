@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 from llm_brute import components_of
 from pyspark.sql import functions as F
@@ -118,6 +119,12 @@ def test_links_join_all_prints_within_two_bits(spark):
     assert len(set.union(*same.values())) == len(same)
 
 
+def test_links_beyond_two_bits_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "MAX_BITS", 3)
+    with pytest.raises(ValueError):
+        simhash.link_fingerprints(spark.createDataFrame([(1,), (8,)], "fingerprint bigint"))
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(9, i) for i in range(10, 60)] + [(7, 7)]
     draw = random.Random(5)
