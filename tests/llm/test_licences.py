@@ -30,5 +30,22 @@ def test_notices_are_found_in_their_lines(spark, no_docs):
     assert all(r.families == sorted({n.family for n in r.notices}) for r in found)
 
 
+def test_other_wordings_and_notices_within_prose(spark):
+    """All texts are made up around public licence names."""
+    draw = random.Random(5)
+    prose = lambda size: " ".join(draw.choices(PLAIN[:5] + PLAIN[9:], k=size))
+    wordings = [
+        ("mit", "Licensed under the MIT License."), ("bsd", "Licensed under the BSD License."), ("bsd", "Distributed under the 3-Clause BSD license"),
+        ("cc-by", "Licensed under CC BY 3.0"), ("cc-by", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
+        ("cc-by-sa", "Available under CC-BY-SA 3.0"), ("cc-by-nc", "Published under a Creative Commons Attribution-NonCommercial 2.5 Generic licence"),
+        ("gpl", "Released under the terms of the GNU GPLv2"), ("apache", "SPDX-License-Identifier: Apache-2.0"), ("mpl", "Released under the Mozilla Public License 2.0"),
+    ]
+    texts = [(f, t) for f, w in wordings for t in (w, f"{prose(300)} {w}", f"{prose(90)}. {w} {prose(90)}")] + [(None, prose(300)) for _ in range(20)]
+    rows = [(i, t) for i, (_, t) in enumerate(texts)] + [(99, "Ann wrote this under a licence that is not known here")]
+    found = {r.doc_id: r.families for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    wrong = [(f, found[i], t[-90:]) for i, (f, t) in enumerate(texts) if found[i] != [f] * bool(f)]
+    assert not wrong and found[99] == []
+
+
 def test_empty_table(no_docs):
     assert licences.scan_licences(no_docs).count() == 0
