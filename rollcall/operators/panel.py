@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.ranking import assign_surrogate_ids
+from rollcall.operators.spreading import join_spread
 
 CLIENT_COLUMNS = [
     "id", "email", "sub_id", "uuid", "password", "limit_ip", "total_gb", "expiry_time", "enable",
@@ -77,11 +78,17 @@ def new_clients(clients: DataFrame, extremes: DataFrame) -> DataFrame:
     )
 
 
-def insert_clients(clients: DataFrame, extremes: DataFrame, id_buckets: int | None = None) -> DataFrame:
+def taken_ids(clients: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Client ids in use. Links may name clients that no longer exist; a new client must not inherit them."""
+    ids = clients.select("id")
+    return ids if links is None else ids.unionByName(links.select(F.col("client_id").alias("id")))
+
+
+def insert_clients(clients: DataFrame, extremes: DataFrame, id_buckets: int | None = None, links: DataFrame | None = None) -> DataFrame:
     """All stored clients (``is_new`` false) plus new ones with fresh surrogate ids (``is_new`` true)."""
     fresh = new_clients(clients, extremes)
     kwargs = {} if id_buckets is None else {"buckets": id_buckets}
-    fresh = assign_surrogate_ids(fresh, "email", clients.select("id"), **kwargs)
+    fresh = assign_surrogate_ids(fresh, "email", taken_ids(clients, links), **kwargs)
     return clients.select(*CLIENT_COLUMNS, F.lit(False).alias("is_new")).unionByName(
         fresh.select(*CLIENT_COLUMNS, F.lit(True).alias("is_new"))
     )
@@ -100,9 +107,9 @@ def update_clients(clients: DataFrame, extremes: DataFrame) -> DataFrame:
     return out.withColumn("updated", hit).drop("_m", "_hit")
 
 
-def upsert_clients(clients: DataFrame, extremes: DataFrame, id_buckets: int | None = None) -> DataFrame:
+def upsert_clients(clients: DataFrame, extremes: DataFrame, id_buckets: int | None = None, links: DataFrame | None = None) -> DataFrame:
     """The client half of the sync before orphan removal: insert, then update, with ``is_new``."""
-    return update_clients(insert_clients(clients, extremes, id_buckets), extremes).drop("updated")
+    return update_clients(insert_clients(clients, extremes, id_buckets, links), extremes).drop("updated")
 
 
 def wanted_links(clients: DataFrame, members: DataFrame) -> DataFrame:
@@ -115,9 +122,9 @@ def wanted_links(clients: DataFrame, members: DataFrame) -> DataFrame:
     return members.select("inbound_id", "email").join(ids, "email").select("client_id", "inbound_id")
 
 
-def _flag_synced(df: DataFrame, synced: DataFrame) -> DataFrame:
+def _flag_synced(df: DataFrame, synced: DataFrame, spread_by: str = "client_id") -> DataFrame:
     s = synced.select("inbound_id").distinct().withColumn("_synced", F.lit(True))
-    return df.join(s, "inbound_id", "left").withColumn("_synced", F.coalesce("_synced", F.lit(False)))
+    return join_spread(df, s, "inbound_id", spread_by, "left").withColumn("_synced", F.coalesce("_synced", F.lit(False)))
 
 
 def sync_links(links: DataFrame, wanted: DataFrame, synced: DataFrame, now_ms: Column) -> DataFrame:
@@ -174,7 +181,7 @@ def prune_orphans(clients: DataFrame, links: DataFrame) -> DataFrame:
 def prune_traffic(traffic: DataFrame, members: DataFrame, synced: DataFrame) -> DataFrame:
     """Traffic rows of unsynced scopes, or of an email that is a member of its synced scope."""
     m = members.select("inbound_id", "email").withColumn("_member", F.lit(True))
-    j = _flag_synced(traffic.join(m, ["inbound_id", "email"], "left"), synced)
+    j = _flag_synced(traffic.join(m, ["inbound_id", "email"], "left"), synced, "email")
     return j.where(~F.col("_synced") | F.col("_member").isNotNull()).select(*traffic.columns)
 
 
@@ -223,7 +230,7 @@ def reconcile_tables(clients: DataFrame, links: DataFrame, traffic: DataFrame, m
     traffic prune, purge and seed.
     """
     ext = member_extremes(members)
-    upserted = upsert_clients(clients, ext, id_buckets)
+    upserted = upsert_clients(clients, ext, id_buckets, links)
     new_links = sync_links(links, wanted_links(upserted, members), synced, now_ms)
     kept_clients = prune_orphans(upserted, new_links)
     new_traffic = sync_traffic(traffic, members, synced, now_ms, ext)

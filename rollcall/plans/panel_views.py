@@ -123,7 +123,7 @@ _TRAFFIC_OUT = ["inbound_id", "email", "enable", "up", "down", "expiry_time", "t
 def sync_clients(spark: SparkSession, root: str) -> DataFrame:
     """Client half of stage 3: insert, update, then drop clients left without any link."""
     p = PanelSync(spark, root)
-    upserted = pn.upsert_clients(p.clients, p.extremes)
+    upserted = pn.upsert_clients(p.clients, p.extremes, links=p.links)
     links = pn.sync_links(p.links, pn.wanted_links(upserted, p.members), p.synced, p.now)
     return pn.prune_orphans(upserted, links).select(
         "email", "is_new", "uuid", "password", "sub_id", "group_name", "expiry_time", "enable", "updated_at"
@@ -133,7 +133,7 @@ def sync_clients(spark: SparkSession, root: str) -> DataFrame:
 def sync_links(spark: SparkSession, root: str) -> DataFrame:
     """Link half of stage 3: missing member links added, unwanted links of synced scopes removed."""
     p = PanelSync(spark, root)
-    upserted = pn.upsert_clients(p.clients, p.extremes)
+    upserted = pn.upsert_clients(p.clients, p.extremes, links=p.links)
     links = pn.sync_links(p.links, pn.wanted_links(upserted, p.members), p.synced, p.now)
     emails = upserted.select(F.col("id").alias("client_id"), "email")
     return links.join(emails, "client_id", "left").select(
@@ -257,7 +257,7 @@ def panel_changes(spark: SparkSession, root: str) -> DataFrame:
     """
     p = PanelSync(spark, root)
     clients = p.clients.select(*pn.CLIENT_COLUMNS)
-    upserted = pn.upsert_clients(p.clients, p.extremes)
+    upserted = pn.upsert_clients(p.clients, p.extremes, links=p.links)
     links = pn.sync_links(p.links, pn.wanted_links(upserted, p.members), p.synced, p.now)
     kept = pn.prune_orphans(upserted, links).select(*pn.CLIENT_COLUMNS)
     stored_links = p.links.select(*pn.LINK_COLUMNS).dropDuplicates(["client_id", "inbound_id"])

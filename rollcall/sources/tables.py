@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 LINE_TABLES = ("passwd_lines", "shadow_lines", "roster_lines")
 PANEL_TABLES = ("inbounds", "panel_clients", "client_inbounds", "client_traffics")
-ALL_TABLES = ("snapshots", *LINE_TABLES, *PANEL_TABLES, "sync_log")
+HOST_TABLES = ("host_exports", "host_lines")
+ALL_TABLES = ("snapshots", *LINE_TABLES, *PANEL_TABLES, *HOST_TABLES, "sync_log", "edited_inbounds", "sync_runs")
 
 
 def table_path(root: str, name: str) -> str:

@@ -268,7 +268,8 @@ class Model:
         first = {e: min(v, key=lambda x: x[0]) for e, v in by_email.items()}
         last = {e: max(v, key=lambda x: x[0]) for e, v in by_email.items()}
         known = {c["email"] for c in clients}
-        next_id = max([c["id"] for c in clients] + [0]) + 1
+        linked_ids = [nn(x) for x in self.t["client_inbounds"]["client_id"]]
+        next_id = max([c["id"] for c in clients] + [x for x in linked_ids if x is not None] + [0]) + 1
         for e in sorted(set(by_email) - known):
             scope, m = first[e]
             clients.append({"id": next_id, "email": e, "sub_id": m["sub_id"], "uuid": m["uuid"],
