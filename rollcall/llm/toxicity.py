@@ -4,6 +4,9 @@ A passage is any stretch of a text of a fixed length, or a shorter text as a who
 embeddings of its character n-grams, hashed into a fixed number of buckets. A text is as toxic as its worst
 passage, in training too, so one insult in a long document is neither averaged away nor blamed on the rest.
 Misspelt words share most of their n-grams with the words they come from.
+
+A model is surer of the texts it has learnt from than of others. A trial run therefore leaves out a part of them, and
+the scores it gives to that part show how likely a text with such a score really is toxic.
 """
 
 from __future__ import annotations
@@ -16,10 +19,14 @@ from pyspark.sql import functions as F
 MIN_GRAM, MAX_GRAM = 3, 6
 BUCKET_BITS = 16
 DIMENSIONS = 8
-PASSAGE_BYTES = 256
+PASSAGE_BYTES = 32
 THRESHOLD = 0.7
 #: Labelled rows that training takes at most, chosen by a hash of their ids.
 MAX_TRAINING_ROWS = 4000
+#: Longer texts are not learnt from, which bounds what training holds; they are scored like others.
+MAX_TRAINING_BYTES = 1 << 14
+#: One of so many training texts is left out of the trial run.
+TRIAL_PARTS = 3
 EPOCHS = 8
 BATCH = 32
 RATE = 0.3
@@ -105,6 +112,29 @@ def train(texts: list[bytes], labels: list[int]) -> tuple[np.ndarray, float]:
     return vectors @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0])
 
 
+def missing_odds(odds: np.ndarray, toxic: int) -> float:
+    """What must be added to the log ``odds`` of unseen texts for their chances to add up to the number of ``toxic`` ones.
+
+    Found by halving, as the sum only grows. Without both kinds of texts nothing is added.
+    """
+    low, high = (-20.0, 20.0) if 0 < toxic < len(odds) else (0.0, 0.0)
+    for _ in range(40):
+        middle = (low + high) / 2
+        few = (1 / (1 + np.exp(-np.clip(odds + middle, -50, 50)))).sum() < toxic
+        low, high = (middle, high) if few else (low, middle)
+    return low
+
+
+def calibrated(texts: list[bytes], labels: list[int]) -> tuple[np.ndarray, float]:
+    """``train`` on all texts, with the bias that a trial run needed on texts it had not seen."""
+    unseen = [i % TRIAL_PARTS == 0 for i in range(len(texts))]
+    weights, bias = train([t for t, out in zip(texts, unseen) if not out], [y for y, out in zip(labels, unseen) if not out])
+    odds = np.array([worst_passage(weights, *grams(t))[0] + bias for t, out in zip(texts, unseen) if out])
+    more = missing_odds(odds, sum(y for y, out in zip(labels, unseen) if out))
+    weights, bias = train(texts, labels)
+    return weights, bias + more
+
+
 def held_out(doc_id: Column) -> Column:
     """Rows whose labels are never learnt from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
@@ -116,9 +146,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     rows = rows.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    texts = texts.where(F.octet_length("text") <= MAX_TRAINING_BYTES)
     found = texts.join(F.broadcast(rows), "doc_id").dropDuplicates(["doc_id"]).collect()
     found.sort(key=lambda r: r["doc_id"])
-    return train([bytes(r["text"]) for r in found], [int(r["toxic"]) for r in found])
+    return calibrated([bytes(r["text"]) for r in found], [int(r["toxic"]) for r in found])
 
 
 def toxicity(text: Column, model: tuple[np.ndarray, float]) -> Column:
@@ -145,7 +176,10 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score ``THRESHOLD`` or more."""
+    """``docs`` without the documents that score ``THRESHOLD`` or more.
+
+    Null texts score as empty ones do, like the most harmless texts, so they stay. Without labels all rows stay.
+    """
     return docs.where(toxicity(F.col("text"), fit(docs, labels)) < THRESHOLD)
 
 
