@@ -12,8 +12,8 @@ from rollcall.functions.text import colon_fields, field, is_digits, is_junk_days
 from rollcall.operators import accounts as acc
 from rollcall.operators.rosters import blank_fields, format_roster_line, scan_roster as scan_roster_lines
 from rollcall.operators.snapshots import EXPORT, current_exports, distinct_snapshots
-from rollcall.plans.sync import export_roster_rows, restrict, sync_state_root
-from rollcall.sources.state import write_table, write_text_by_scope
+from rollcall.plans.sync import current_ms, export_roster_rows, restrict, sync_state_root
+from rollcall.sources.state import Run, write_table, write_text_by_scope
 from rollcall.sources.tables import Tables
 
 
@@ -181,18 +181,23 @@ def save_rosters(roster: DataFrame, path: str) -> None:
     write_text_by_scope(lines, path, one_file_per_scope=False, key="snapshot_id")
 
 
-def write_roster(spark: SparkSession, root: str) -> DataFrame:
-    """The saved-roster text lines of each scope's current export, junk lines left out.
+def save_current_rosters(spark: SparkSession, tables_root: str, state_root: str, now_ms: int | None = None) -> tuple[str, DataFrame]:
+    """Save each scope's current roster as one text file, which replaces the one saved before.
 
-    They are also written as one text file per scope, in a new folder of the session's shared folder.
+    The files are the text table ``rosters`` of a new run, so readers of the latest run find them in place of the
+    previous files. Lines with a junk expiry are left out. Returns the run and its table ``roster_lines``.
     """
-    t = Tables(spark, root)
-    folder = sync_state_root(spark, "write_roster")
-    rows = export_roster_rows(t).where(~F.col("junk"))
+    rows = export_roster_rows(Tables(spark, tables_root)).where(~F.col("junk"))
     line = format_roster_line(F.col("email"), F.col("expiry_ms")).alias("line")
-    lines = _written(rows.select("inbound_id", "ord", line), f"{folder}/rows")
-    write_text_by_scope(lines, f"{folder}/rosters")
-    return lines
+    run = Run(spark, state_root)
+    lines = run.write("roster_lines", rows.select("inbound_id", "ord", line))
+    run.write_text("rosters", lines)
+    return run.commit(now_ms or current_ms()), lines
+
+
+def write_roster(spark: SparkSession, root: str) -> DataFrame:
+    """The saved-roster text lines of each scope's current export."""
+    return save_current_rosters(spark, root, sync_state_root(spark, "write_roster"))[1]
 
 
 def count_roster(spark: SparkSession, root: str) -> DataFrame:

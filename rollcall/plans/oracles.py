@@ -4,7 +4,7 @@ Each query reads the tables as views under their own names. The SQL lives beside
 this module only collects it under the query names.
 """
 
-from rollcall.plans import exports, manifest, panel_views
+from rollcall.plans import exports, manifest, panel_views, scope_reports
 
 ORACLE_SQL: dict[str, str] = {
     "scan_passwd": exports.PASSWD_SCAN_SQL,
@@ -21,4 +21,6 @@ ORACLE_SQL: dict[str, str] = {
     "list_scopes": manifest.SCOPE_LABELS_SQL,
     "snapshot_inventory": manifest.SNAPSHOT_INVENTORY_SQL,
     "late_snapshots": manifest.LATE_SNAPSHOTS_SQL,
+    "export_at_sync": scope_reports.EXPORT_AT_SYNC_SQL,
+    "usage_report": scope_reports.USAGE_SQL,
 }

@@ -15,7 +15,7 @@ from rollcall.operators import panel as pn
 from rollcall.operators.ranking import assign_surrogate_ids
 from rollcall.plans import checks
 from rollcall.plans.sync import DEFAULT_NOW_MS, load_state, require_valid_keys, sync_state_root
-from rollcall.sources.state import Run, published_runs, write_table
+from rollcall.sources.state import Run, publish, published_runs, read_state, write_table
 from rollcall.sources.tables import Tables
 
 
@@ -120,21 +120,31 @@ def seed_traffic(spark: SparkSession, root: str) -> DataFrame:
 _TRAFFIC_OUT = ["inbound_id", "email", "enable", "up", "down", "expiry_time", "total", "reset"]
 
 
+def _published(p: PanelSync, job: str, name: str, table: DataFrame) -> DataFrame:
+    """``table`` published as the panel's new ``name``, next to its other tables as they are, and read back."""
+    state_root = sync_state_root(p.spark, job)
+    run = publish(p.spark, state_root, {**load_state(p.spark, p.t.root, None), name: table}, p.now_ms)
+    return read_state(p.spark, state_root, name, run)
+
+
 def sync_clients(spark: SparkSession, root: str) -> DataFrame:
-    """Client half of stage 3: insert, update, then drop clients left without any link."""
+    """Client half of stage 3: insert, update, then drop clients left without any link; publishes ``panel_clients``."""
     p = PanelSync(spark, root)
     upserted = pn.upsert_clients(p.clients, p.extremes, links=p.links)
     links = pn.sync_links(p.links, pn.wanted_links(upserted, p.members), p.synced, p.now)
-    return pn.prune_orphans(upserted, links).select(
+    clients = _published(p, "sync_clients", "panel_clients", pn.prune_orphans(upserted, links).select(*pn.CLIENT_COLUMNS))
+    stored = p.clients.select("id", F.lit(True).alias("_stored"))
+    return clients.join(stored, "id", "left").withColumn("is_new", F.col("_stored").isNull()).select(
         "email", "is_new", "uuid", "password", "sub_id", "group_name", "expiry_time", "enable", "updated_at"
     )
 
 
 def sync_links(spark: SparkSession, root: str) -> DataFrame:
-    """Link half of stage 3: missing member links added, unwanted links of synced scopes removed."""
+    """Link half of stage 3: missing member links added, unwanted ones removed; publishes ``client_inbounds``."""
     p = PanelSync(spark, root)
     upserted = pn.upsert_clients(p.clients, p.extremes, links=p.links)
     links = pn.sync_links(p.links, pn.wanted_links(upserted, p.members), p.synced, p.now)
+    links = _published(p, "sync_links", "client_inbounds", links)
     emails = upserted.select(F.col("id").alias("client_id"), "email")
     return links.join(emails, "client_id", "left").select(
         "client_id", "email", "inbound_id", "flow_override", "created_at"
@@ -142,9 +152,10 @@ def sync_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_traffic(spark: SparkSession, root: str) -> DataFrame:
-    """Traffic half of stage 3: prune non-members, purge expired rows, seed members."""
+    """Traffic half of stage 3: prune non-members, purge expired rows, seed members; publishes ``client_traffics``."""
     p = PanelSync(spark, root)
-    return pn.sync_traffic(p.traffic, p.members, p.synced, p.now, p.extremes).select(*_TRAFFIC_OUT)
+    traffic = pn.sync_traffic(p.traffic, p.members, p.synced, p.now, p.extremes)
+    return _published(p, "sync_traffic", "client_traffics", traffic).select(*_TRAFFIC_OUT)
 
 
 def orphan_clients(spark: SparkSession, root: str) -> DataFrame:

@@ -155,7 +155,7 @@ def members_table(merged: DataFrame) -> DataFrame:
 
 def load_state(spark: SparkSession, tables_root: str, state_root: str | None) -> dict[str, DataFrame]:
     """The panel state to sync into: the latest published run, or the source tables before one."""
-    if state_root is not None and latest_run(spark, state_root) is not None:
+    if state_root is not None and latest_run(spark, state_root, "inbounds") is not None:
         return {name: read_state(spark, state_root, name) for name in STATE_TABLES}
     t = Tables(spark, tables_root)
     return {name: getattr(t, name) for name in STATE_TABLES}
@@ -193,6 +193,7 @@ def apply_sync(
     docs: DataFrame | None = None,
     more: dict[str, DataFrame] | None = None,
     old_members: DataFrame | None = None,
+    also_seed: DataFrame | None = None,
 ) -> tuple[str, DataFrame]:
     """Merge the rows of the scopes ``report`` lets through and publish the new state as one run.
 
@@ -202,7 +203,8 @@ def apply_sync(
     computed once however many steps consult it. With ``per_scope_now`` each scope's members and log
     row take the ``now_ms`` of its report row; the table steps use ``now_ms``. ``docs`` are the parsed
     documents of ``state["inbounds"]`` when the caller already holds them, and ``old_members`` replaces their
-    members as what the rosters are merged into. Every run also says which
+    members as what the rosters are merged into. ``also_seed`` are typed members of other scopes, whose expired
+    counters start again like those of synced ones. Every run also says which
     snapshot each scope has last taken and which members it gave, so manual and repeat syncs can take
     turns on one state folder. ``more`` are further tables to keep with the run. Returns the run name and the
     members read back.
@@ -224,6 +226,8 @@ def apply_sync(
     upserted = checkpointed(upsert_clients(state["panel_clients"], extremes, links=state["client_inbounds"]))
     links = run.write("client_inbounds", sync_links(state["client_inbounds"], wanted_links(upserted, typed), synced, now))
     run.write("panel_clients", prune_orphans(upserted, links).select(*CLIENT_COLUMNS))
+    if also_seed is not None:
+        extremes = member_extremes(typed.select(*also_seed.columns).unionByName(also_seed))
     run.write("client_traffics", sync_traffic(state["client_traffics"], typed, synced, now, extremes))
     log_rows = synced.select("inbound_id", F.col("now_ms").alias("synced_at_ms"))
     run.write("sync_log", state["sync_log"].select("inbound_id", "synced_at_ms").unionByName(log_rows))

@@ -3,7 +3,7 @@
 Each run writes its tables into a new folder ``<state>/runs/<run>/<table>``. Only after every table
 is written does the run append one row to ``<state>/published``; that append is the commit. A
 reader resolves the latest published run from that log, so a run that fails halfway is never read
-and the previous state stays current. Nothing is overwritten or deleted, and a run's tables can be
+and the previous state stays current. A table that a run leaves out stays as an earlier run wrote it. Nothing is overwritten or deleted, and a run's tables can be
 read back while the run is open, which cuts the lineage of later steps.
 """
 
@@ -37,15 +37,21 @@ def published_runs(spark: SparkSession, state_root: str) -> DataFrame | None:
         return None
 
 
-def latest_run(spark: SparkSession, state_root: str) -> dict | None:
-    """The newest published run as ``{"run", "seq", "tables"}``, or None before the first publish."""
+def latest_run(spark: SparkSession, state_root: str, table: str | None = None) -> dict | None:
+    """The newest published run (that wrote ``table``) as ``{"run", "seq", "tables"}``, or None if there is none."""
     log = published_runs(spark, state_root)
     if log is None:
         return None
-    row = log.orderBy(F.col("seq").desc()).select("run", "seq", "tables").first()
+    if table is not None:
+        log = log.where(F.array_contains("tables", table))
+    row = log.orderBy(F.col("seq").desc(), "run").select("run", "seq", "tables").first()
     return None if row is None else row.asDict()
 
 
+class OvertakenError(RuntimeError):
+    """Another run was published since this one began."""
+
+
 class Run:
     """One run's folder: write tables, read them back, then ``commit``."""
 
@@ -70,14 +76,26 @@ class Run:
         self.tables.append(name)
 
     def commit(self, now_ms: int) -> str:
-        """Make the run the current state: one appended row in the commit log."""
+        """Make the run the current state: one appended row in the commit log.
+
+        A run builds on the state that was current when it began. If another run has been published since, this
+        one would undo its work, so it is refused and must be started again. Of two that commit at the same
+        moment, one is read and the other fails.
+        """
+        self._refuse_if_overtaken()
         row = self.spark.createDataFrame(
             [(self.seq, self.run, int(now_ms), sorted(self.tables))],
             "seq bigint, run string, published_at_ms bigint, tables array<string>",
         )
         row.coalesce(1).write.mode("append").parquet(_published_path(self.state_root))
+        self._refuse_if_overtaken()
         return self.run
 
+    def _refuse_if_overtaken(self) -> None:
+        latest = latest_run(self.spark, self.state_root)
+        if latest is not None and latest["seq"] >= self.seq and latest["run"] != self.run:
+            raise OvertakenError(f"run {latest['run']} was published while {self.run} was at work; sync again")
+
 
 def publish(spark: SparkSession, state_root: str, tables: dict[str, DataFrame], now_ms: int) -> str:
     """Write ``tables`` as a new run and commit it once all are written; returns the run name."""
@@ -88,19 +106,19 @@ def publish(spark: SparkSession, state_root: str, tables: dict[str, DataFrame],
 
 
 def read_state(spark: SparkSession, state_root: str, name: str, run: str | None = None) -> DataFrame:
-    """Table ``name`` of run ``run``, or of the latest published run."""
+    """Table ``name`` of run ``run``, or of the latest published run that wrote it."""
     if run is None:
-        latest = latest_run(spark, state_root)
+        latest = latest_run(spark, state_root, name)
         if latest is None:
-            raise FileNotFoundError(f"no published run under {state_root}")
+            raise FileNotFoundError(f"no published run with {name} under {state_root}")
         run = latest["run"]
     return spark.read.parquet(run_table_path(state_root, run, name))
 
 
 def read_state_or_empty(spark: SparkSession, state_root: str, name: str, schema: str) -> DataFrame:
-    """Table ``name`` of the latest run, or no rows where there is no run yet or it has no such table."""
-    latest = latest_run(spark, state_root)
-    if latest is None or name not in latest["tables"]:
+    """Table ``name`` of the latest run that wrote it, or no rows where there is none yet."""
+    latest = latest_run(spark, state_root, name)
+    if latest is None:
         return spark.createDataFrame([], schema)
     return read_state(spark, state_root, name, latest["run"])
 

@@ -26,9 +26,6 @@ class HostModel(Model):
     def __init__(self, root: str):
         tables, self.exports = host_tables(root)
         super().__init__(tables)
-        self.by_export = defaultdict(dict)
-        for (sid, no), line in self.shadow.items():
-            self.by_export[sid][sid, no] = line
         self.accounts = defaultdict(dict)
         for (sid, _no), line in sorted(distinct_lines(tables["passwd_lines"]).items()):
             f = strip_cr(line).split(":")
@@ -39,9 +36,5 @@ class HostModel(Model):
             if f[0] in self.accounts[sid]:
                 self.accounts[sid][f[0]][2] = f[1] if len(f) > 1 and "$" in f[1] else None
 
-    def export_rows(self, sid: int) -> list[tuple]:
-        self.shadow = self.by_export[sid]
-        return super().export_rows(sid)
-
     def names(self, sid: int) -> set[str]:
         return {r[1] for r in self.export_rows(sid)}

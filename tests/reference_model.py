@@ -75,6 +75,7 @@ class Model:
     def __init__(self, tables: dict[str, pd.DataFrame], now: int = NOW):
         self.t = tables
         self.now = now
+        self.sorted_lines: dict[str, dict] = {}
         self.passwd = distinct_lines(tables["passwd_lines"])
         self.shadow = distinct_lines(tables["shadow_lines"])
         self.roster_lines = distinct_lines(tables["roster_lines"])
@@ -89,12 +90,18 @@ class Model:
         self.docs = {int(r.id): (r.protocol, nn(r.settings)) for r in tables["inbounds"].itertuples()}
 
     # ---- rosters ----
+    def lines_of(self, name: str, sid: int) -> list[tuple]:
+        """(line_no, line) of one snapshot, in order."""
+        if name not in self.sorted_lines:
+            self.sorted_lines[name] = defaultdict(list)
+            for (s, no), line in sorted(getattr(self, name).items()):
+                self.sorted_lines[name][s].append((no, line))
+        return self.sorted_lines[name][sid]
+
     def export_rows(self, sid: int) -> list[tuple]:
         """(line_no, name, expiry_ms, junk) of the eligible shadow lines of one snapshot."""
         rows = []
-        for (s, no), line in sorted(self.shadow.items()):
-            if s != sid:
-                continue
+        for no, line in self.lines_of("shadow", sid):
             f = strip_cr(line).split(":")
             if (sid, f[0]) not in self.eligible:
                 continue
@@ -104,9 +111,7 @@ class Model:
 
     def saved_rows(self, sid: int) -> list[tuple]:
         rows = []
-        for (s, no), line in sorted(self.roster_lines.items()):
-            if s != sid:
-                continue
+        for no, line in self.lines_of("roster_lines", sid):
             f = line.replace("\r", "").replace("\t", " ").split()
             ms = signed_int(f[1]) if len(f) >= 2 else None
             rows.append((no, f[0] if f else None, ms, ms is None))

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from rollcall.plans import exports, manifest, panel_views
+from rollcall.plans import exports, manifest, panel_views, scope_reports
 from rollcall.plans.oracles import ORACLE_SQL
 from tests.conftest import rows_of
 
@@ -29,6 +29,8 @@ QUERIES = {
     "list_scopes": manifest.list_scopes,
     "snapshot_inventory": manifest.snapshot_inventory,
     "late_snapshots": manifest.late_snapshots,
+    "export_at_sync": scope_reports.export_at_sync,
+    "usage_report": scope_reports.usage_report,
 }
 FOLDERS = ["odd", "sf0.001", "sf0.01"]
 
