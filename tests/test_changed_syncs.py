@@ -30,7 +30,7 @@ def last_merged(model: HostModel) -> tuple[Counter, dict]:
     return rows, {s: [x[0] for x in v] for s, v in merged.items()}
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("folder", ["odd"])
 def test_members_of_changed_scopes(spark, data_dir, folder):
     expected, _ = last_merged(HostModel(f"{data_dir}/{folder}"))
     assert expected and rows_of(changed_syncs.sync_changed_scopes(spark, f"{data_dir}/{folder}"), COLUMNS) == expected

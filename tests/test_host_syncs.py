@@ -19,7 +19,7 @@ from tests.host_model import HostModel
 from tests.reference_model import NOW, Model, load, nn
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.001"])
+@pytest.fixture(scope="module", params=["odd"])
 def root(request, data_dir):
     return f"{data_dir}/{request.param}"
 

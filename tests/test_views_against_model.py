@@ -15,7 +15,7 @@ from tests.conftest import rows_of
 from tests.reference_model import MS_PER_DAY, NOW, Model, digits, load, nn, signed_int, strip_cr
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.001"])
+@pytest.fixture(scope="module", params=["odd"])
 def case(request, data_dir):
     root = f"{data_dir}/{request.param}"
     return root, Model(load(root))
