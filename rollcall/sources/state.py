@@ -123,6 +123,15 @@ def read_state_or_empty(spark: SparkSession, state_root: str, name: str, schema:
     return read_state(spark, state_root, name, latest["run"])
 
 
+def read_all_runs(spark: SparkSession, state_root: str, name: str, schema: str) -> DataFrame:
+    """The rows that all published runs together have written as table ``name``, for tables that only grow."""
+    log = published_runs(spark, state_root)
+    runs = [] if log is None else log.where(F.array_contains("tables", name)).select("run").collect()  # a name per run
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(run_table_path(state_root, r["run"], name) for r in runs))
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a report table (a quarantine of bad lines, a skip report) to a new folder."""
     df.write.mode("errorifexists").parquet(path)
