@@ -1,11 +1,13 @@
 """Licence notices in documents, found by a trained classifier of passages.
 
-A passage is a sentence, or a stretch of a long one. Names of licences are brought to one spelling; versions
-and filling words are left out. The word pairs that a passage shares with known notices are hashed into a
-sparse vector, so words around a notice do not outweigh it, and a logistic regression tells the licence
-family, or that there is none. It learns from pieces of known notices and from passages of the corpus itself;
-the odds it must reach are set on examples that a trial run has not learnt from. A prediction counts only if
-the passage also holds most of a known notice of that family, or is itself most of one.
+A passage is a sentence, or a stretch of a long one, in a line that speaks of a licence, rights or a permission.
+Names of licences are brought to one spelling; versions and filling words are left out. The word pairs that a
+passage shares with known notices are hashed into a sparse vector, so words around a notice do not outweigh it,
+and a logistic regression tells the licence family, that the licence is unknown, or that there is none. It learns
+from pieces of known notices, from the same wordings without a known name, and from passages of the corpus itself;
+the odds it must reach are set on examples that a trial run has not learnt from. A prediction counts only if the
+passage also holds most of a known notice of that family, or is itself most of one. Otherwise, and for the unknown
+class, a passage counts if it puts something under a licence with a name: ``unknown`` is then its family.
 """
 
 from __future__ import annotations
@@ -21,8 +23,12 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.storage import stored
 
-#: Notices by family: the first class is text without a licence.
-FAMILIES = ("none", "apache", "bsd", "cc-by", "cc-by-nc", "cc-by-sa", "gpl", "mit", "mpl", "reserved")
+#: The first class is text without a licence, the second a licence that is none of the others.
+FAMILIES = (
+    "none", "unknown", "apache", "boost", "bsd", "cc-by", "cc-by-nc", "cc-by-nd", "cc-by-sa", "cc0", "epl", "gpl", "isc", "mit", "mpl",
+    "ofl", "reserved", "unlicense", "zlib",
+)
+#: Notices as their licences word them, by family.
 NOTICES = (
     ("apache", "Licensed under the Apache License, Version 2.0."),
     ("apache", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
@@ -45,13 +51,37 @@ NOTICES = (
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("mpl", "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("reserved", "All rights reserved."),
-    ("reserved", "Copyright. All rights reserved. No part of this publication may be reproduced without written permission."),
+    ("reserved", "All rights reserved by the author."),
+    ("reserved", "No part of this publication may be reproduced without written permission."),
+    ("boost", "Distributed under the Boost Software License, Version 1.0."),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("ofl", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
 )
 
-#: Short wordings, for every licence that has a name.
-NAMES = (("apache", "apache"), ("bsd", "bsd"), ("cc-by", "ccby"), ("cc-by-nc", "ccbync"), ("cc-by-sa", "ccbysa"), ("gpl", "gpl"), ("mit", "mit"), ("mpl", "mpl"))
-WORDINGS = ("licensed under {}", "under {} license", "license identifier {}")
-KNOWN = NOTICES + tuple((family, wording.format(name)) for family, name in NAMES for wording in WORDINGS)
+#: Short wordings, for every licence that has a name. Without the name, they are a notice of an unknown licence.
+NAMES = (
+    ("apache", "apache"), ("boost", "boost"), ("bsd", "bsd"), ("cc-by", "ccby"), ("cc-by-nc", "ccbync"), ("cc-by-nd", "ccbynd"), ("cc-by-sa", "ccbysa"),
+    ("cc0", "cczero"), ("epl", "epl"), ("gpl", "gpl"), ("isc", "isc"), ("mit", "mit"), ("mpl", "mpl"), ("ofl", "ofl"), ("unlicense", "unlicense"), ("zlib", "zlib"),
+)
+WORDINGS = ("licensed under {}", "under {} license", "license identifier {}", "{} license", "license {}", "{} licensed")
+#: Stands for the end of a sentence: more may follow "rights reserved" where nobody reserves any.
+END = "sentenceend"
+KNOWN = tuple((family, notice.replace("rights reserved.", f"rights reserved {END}")) for family, notice in NOTICES)
+KNOWN += tuple((family, wording.format(name)) for family, name in NAMES for wording in WORDINGS)
+
+#: Lines without any of these hold no notice.
+SIGNS = r"(?i)licen[sc]|rights|permi(?:t|ssion)|redistribut|public domain|gpl|\bmpl|apache-2|bsd-\d|\bcc[ -]?0|\bcc[ _-]+by|creative commons"
+#: Puts something under a licence that has a name, which capitals tell. NAMED is added after each such place.
+NAMING = (
+    r"((?i:licen[sc]ed|released|distributed|published|available|provided|offered|issued) (?i:under )(?i:the |an? )?(?i:terms of )?(?i:the |an? )?"
+    r"(?:[A-Z][\w.+-]* ){1,6}(?i:licen[sc]e))\b"
+)
+NAMED = "namedlicense"
 
 #: Patterns in lower-case text and what they become, in this order.
 SPELLINGS = (
@@ -60,10 +90,18 @@ SPELLINGS = (
     ("mozilla public license", "mpl license"),
     ("apache software license", "apache license"),
     ("terms and conditions", "terms"),
+    ("eclipse public license", "epl license"),
+    ("boost software license", "boost license"),
+    ("(?:sil )?open font license", "ofl license"),
+    ("zlib/libpng", "zlib"),
     ("[al]gpl|gplv", "gpl"),
+    (r"(?<=gpl|mpl|epl)-[0-9.]+(?:-only|-or-later)?\b|(?<=apache)-2\.0\b|(?<=bsd)-[0-9]-clause\b", " license"),
+    (r"\bcc[ -]?0\b|\bcc[ -]zero\b|creative commons zero", "cczero license"),
+    (r"\bunlicense\b", "unlicense license"),
     (r"(?:creative commons|\bcc)[ _-]+(?:attribution|by)\b", "ccby"),
     (r"ccby[ _-]+(?:non[ -]?commercial|nc)\b", "ccbync"),
-    (r"ccbync[ _-]+(?:share[ -]?alike|sa)\b", "ccbync"),
+    (r"ccbync[ _-]+(?:share[ -]?alike|sa|no[ -]?deriv\w*|nd)\b", "ccbync"),
+    (r"ccby[ _-]+(?:no[ -]?deriv\w*|nd)\b", "ccbynd"),
     (r"ccby[ _-]+(?:share[ -]?alike|sa)\b", "ccbysa"),
     ("(?:released|distributed|published|available|provided|offered|issued) under", "licensed under"),
 )
@@ -124,36 +162,48 @@ def evidence(pairs: Column) -> Column:
     return F.array_intersect(pairs, F.array(*map(F.lit, sorted({p for _, notice in KNOWN for p in notice_pairs(notice)}))))
 
 
-def passages(docs: DataFrame, shared: int = 0) -> DataFrame:
-    """``doc_id, paragraph, words, pairs`` for each passage; ``paragraph`` is its line, counted from 0.
+def features() -> Column:
+    """What the regression sees of a passage: its evidence, and whether it names a licence."""
+    return F.concat(evidence(F.col("pairs")), F.when(F.col("named"), F.array(F.lit(NAMED))).otherwise(F.array().cast("array<string>")))
+
 
-    Sentences with fewer than ``shared`` word pairs of known notices are left out.
+def passages(docs: DataFrame, *keys: str, known: bool = False) -> DataFrame:
+    """``keys, paragraph, words, pairs, named`` for each passage; ``paragraph`` is its line, counted from 0.
+
+    ``named`` tells whether it puts something under a licence with a name. With ``known``, sentences that neither do
+    so nor share a word pair with a known notice are left out.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    sentences = lines.select("doc_id", "paragraph", F.explode(F.split(spelt(F.col("line")), r"[.!?]\s+")).alias("sentence"))
-    sentences = sentences.select("doc_id", "paragraph", words(F.col("sentence")).alias("all")).where(F.size("all") > 0)
-    if shared:
-        sentences = sentences.where(F.size(evidence(pairs(F.col("all")))) >= shared)
+    lines = docs.where(F.col("text").rlike(SIGNS)).select(*keys, F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+    lines = lines.where(F.col("line").rlike(SIGNS))
+    sentences = lines.select(*keys, "paragraph", F.explode(F.split("line", r"[.!?]\s+")).alias("sentence"))
+    marked = F.regexp_replace("sentence", NAMING, f"$1 {NAMED}")
+    sentences = sentences.select(*keys, "paragraph", F.concat(words(spelt(marked)), F.array(F.lit(END))).alias("all")).where(F.size("all") > 1)
+    if known:
+        sentences = sentences.where(F.array_contains("all", NAMED) | (F.size(evidence(pairs(F.col("all")))) > 0))
     last = F.greatest(F.size("all") - STRETCH, F.lit(0))
     begins = F.array_distinct(F.concat(F.sequence(F.lit(0), last, F.lit(STRETCH // 2)), F.array(last)))
     stretches = sentences.select("*", F.explode(begins).alias("begin"))
-    stretches = stretches.select("doc_id", "paragraph", F.slice("all", F.col("begin") + 1, STRETCH).alias("words"))
+    stretches = stretches.select(*keys, "paragraph", F.slice("all", F.col("begin") + 1, STRETCH).alias("_w"))
+    stretches = stretches.select(*keys, "paragraph", F.array_remove("_w", NAMED).alias("words"), F.array_contains("_w", NAMED).alias("named"))
     return stretches.withColumn("pairs", pairs(F.col("words")))
 
 
 def examples(docs: DataFrame) -> DataFrame:
-    """``label, words, pairs, held_out``: pieces of notices, and passages of a bounded sample of documents."""
-    notices = docs.sparkSession.createDataFrame([(FAMILIES.index(f), n) for f, n in KNOWN], "label int, notice string")
+    """``label, words, pairs, named, held_out``: pieces of notices, and passages of a bounded sample of documents."""
+    nameless = tuple(("unknown", wording.format("")) for wording in WORDINGS[:3])
+    notices = docs.sparkSession.createDataFrame([(FAMILIES.index(f), n) for f, n in KNOWN + nameless], "label int, notice string")
     notices = notices.select("label", words(spelt(F.col("notice"))).alias("w"))
     begin, size = F.col("begin"), F.size("w")
     pieces = notices.withColumn("begin", F.explode(F.sequence(F.lit(0), F.greatest(size - 3, F.lit(0)))))
     pieces = pieces.withColumn("end", F.explode(F.sequence(F.least(begin + F.greatest(F.lit(3), size * 2 / 3).cast("int"), size), size)))
     pieces = pieces.select("label", F.slice("w", begin + 1, F.col("end") - begin).alias("words")).distinct()
-    pieces = pieces.withColumn("pairs", pairs(F.col("words")))
+    unknown = F.col("label") == FAMILIES.index("unknown")
+    pieces = pieces.withColumn("pairs", pairs(F.col("words"))).withColumn("named", F.explode(F.when(unknown, F.array(F.lit(True))).otherwise(F.array(F.lit(True), F.lit(False)))))
 
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCUMENTS)
-    plain = passages(sample).where(likeness(F.col("pairs")) < CONFIRMED / 2)
-    plain = plain.select(F.lit(0).alias("label"), "words", "pairs")
+    signed = docs.where(F.col("text").rlike(SIGNS)).select("doc_id", "text")
+    sample = signed.orderBy(F.xxhash64("doc_id", "text"), "doc_id", "text").limit(SAMPLE_DOCUMENTS)
+    plain = passages(sample).where(~F.col("named") & (likeness(F.col("pairs")) < CONFIRMED / 2))
+    plain = plain.select(F.lit(0).alias("label"), "words", "pairs", "named")
     return pieces.unionByName(plain).withColumn("held_out", F.pmod(F.xxhash64("words"), F.lit(3)) == 0)
 
 
@@ -163,7 +213,7 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float]:
     A trial run without the held-out examples sets that bar: high enough for nearly all passages without a
     licence, but never so high that more than a few of the notices fall below it.
     """
-    known = examples(docs).withColumn("evidence", evidence(F.col("pairs")))
+    known = examples(docs).withColumn("evidence", features())
     known = stored(known.coalesce(1))  # bounded by the notices and the sample
     sizes = known.groupBy("label").agg((1 / F.count(F.lit(1))).alias("weight"))
     known = known.join(sizes, "label")
@@ -179,17 +229,22 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float]:
     return Pipeline(stages=stages).fit(known), min(bars[0], max(LEAST_CHANCE, bars[1] or 0.0))
 
 
-def find_notices(docs: DataFrame) -> DataFrame:
-    """``doc_id, paragraph, family, chance, likeness`` for every licence notice and its line."""
+def find_notices(docs: DataFrame, *keys: str) -> DataFrame:
+    """``keys, paragraph, family, chance, likeness`` for every licence notice and its line.
+
+    ``likeness`` is null for the family ``unknown``, which has no notices to compare with.
+    """
     model, least = train(docs)
-    found = passages(docs, 2).withColumn("evidence", evidence(F.col("pairs")))  # fewer never confirm a notice
-    told = model.transform(found).withColumn("chances", vector_to_array("probability"))
-    told = told.select("doc_id", "paragraph", "pairs", (1 - F.col("chances")[0]).alias("chance"), F.slice("chances", 2, len(FAMILIES)).alias("chances"))
+    told = model.transform(passages(docs, *keys, known=True).withColumn("evidence", features()))
+    told = told.withColumn("chances", vector_to_array("probability"))
+    told = told.select(*keys, "paragraph", "pairs", "named", (1 - F.col("chances")[0]).alias("chance"), F.slice("chances", 2, len(FAMILIES)).alias("chances"))
     told = told.where(F.col("chance") >= least)
     best = F.array_position("chances", F.array_max("chances")).cast("int")
     told = told.withColumn("family", F.element_at(F.array(*map(F.lit, FAMILIES[1:])), best))
     told = told.withColumn("likeness", likeness(F.col("pairs"), F.col("family")))
-    told = told.where(F.col("likeness") >= CONFIRMED).groupBy("doc_id", "paragraph", "family")
+    confirmed = F.col("likeness") >= CONFIRMED
+    told = told.where(confirmed | F.col("named")).withColumn("family", F.when(confirmed, F.col("family")).otherwise("unknown"))
+    told = told.withColumn("likeness", F.when(confirmed, F.col("likeness"))).groupBy(*keys, "paragraph", "family")
     return told.agg(F.max("chance").alias("chance"), F.max("likeness").alias("likeness"))
 
 
@@ -197,12 +252,14 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     """``doc_id, families, notices`` for every document: licence families by name, and each notice by line.
 
     Both are empty for a document without a notice, such as one with a null or empty text. Rows that share a
-    ``doc_id``, or have none, are returned as often as they come, each with the notices of all of them.
+    ``doc_id``, or have none, are told apart by their texts; repeated rows are returned as often as they come.
     Other columns are ignored.
     """
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("_digest"))
     notice = F.struct("paragraph", "family", "chance", "likeness")
-    found = find_notices(docs).groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_set(notice)).alias("notices"))
-    scanned = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+    found = find_notices(docs, "doc_id", "_digest")
+    found = found.groupBy(F.col("doc_id").alias("_of"), F.col("_digest").alias("_text")).agg(F.sort_array(F.collect_set(notice)).alias("notices"))
+    scanned = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_of")) & (F.col("_digest") == F.col("_text")), "left")
     notices = F.coalesce("notices", F.array().cast(found.schema["notices"].dataType))
     return scanned.select("doc_id", F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["family"]))).alias("families"), notices.alias("notices"))
 

@@ -2,11 +2,13 @@
 
 Rules on host and path decide where one fits. Elsewhere an Aho-Corasick automaton finds all terms of the
 vocabulary in the whole URL, query and fragment included, in one pass; a term counts only where no letter or
-digit touches it. One strict term is enough to block, soft terms only when several different ones are there.
+digit touches it, and once however often it is there. A strict term weighs 1 and is enough to block; soft terms
+weigh less and block only when several different ones add up to 1. A caller can bring terms and weights of its own.
 """
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 from urllib.parse import unquote
 
@@ -16,17 +18,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: Terms that block on their own.
-STRICT = (
-    "casino", "cheap-pills", "escort", "escorts", "free-bets", "gambling", "hentai", "jackpot", "milf", "nude", "nudes",
-    "poker", "porn", "porno", "sexcam", "spam-farm", "torrent", "viagra", "warez", "xxx",
-)
-#: Terms that block when several different ones meet.
-SOFT = (
-    "ads", "adult", "bet", "bets", "bonus", "cheap", "crack", "dating", "farm", "free", "girls", "hot", "loan", "pills",
-    "sex", "spam", "track", "win", "x",
-)
-SOFT_LIMIT = 2
+#: What blocks a URL: the weight of one strict term, or of several soft ones together.
+BLOCKING = 1.0
+#: Terms by weight, a line for each subject: gambling, sex, medicines, pirated goods, money, advertising.
+VOCABULARY = {
+    1.0: """
+        baccarat bookmaker bookmakers casino gambling jackpot poker roulette sportsbook
+        bdsm blowjob camgirl camgirls escort escorts hentai milf nude nudes porn porno pornstar sexcam sextoys tits xxx
+        cialis kamagra levitra phentermine tramadol viagra xanax
+        cracked keygen torrent torrents warez
+        payday-loan payday-loans get-rich-quick
+        malware phishing
+    """,
+    0.5: """
+        bet bets betting bingo blackjack bonus lottery odds slots spins wager
+        adult adults amateur cams dating erotic fetish girls hookup lingerie naked sex sexy singles webcam
+        diet enlargement pharmacy pills prescription steroids supplements weight-loss
+        activator crack free nulled serial unlocked
+        cash cheap credit crypto debt forex investment loan loans millionaire mortgage replica
+        ads adserver affiliate banner clickbait clicks farm popup seo spam track tracker
+    """,
+    0.35: """
+        deposit lucky win winner
+        babes hot teen teens
+        doctor generic meds
+        download full-version hack mod
+        deal deals discount earn offer offers rich
+        promo redirect sponsored traffic
+    """,
+}
+#: More terms than this are refused: every worker holds all of them.
+MOST_TERMS = 1_000_000
 
 #: verdict, host and start of the path.
 RULES = (
@@ -55,48 +77,74 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> Column:
     return chosen
 
 
+def default_terms() -> tuple[tuple[str, float], ...]:
+    """The library's own vocabulary as ``(term, weight)``."""
+    return tuple((term, weight) for weight, terms in VOCABULARY.items() for term in terms.split())
+
+
+def terms_of(table: DataFrame) -> tuple[tuple[str, float], ...]:
+    """A vocabulary from the columns ``term, weight``; a term given twice takes its greater weight.
+
+    Terms are looked for in lower case. Rows without a term or a weight above 0 are passed over.
+    """
+    rows = table.select(F.lower("term").alias("term"), F.col("weight").cast("double").alias("weight")).where("term <> '' AND weight > 0")
+    found = rows.groupBy("term").agg(F.max("weight").alias("weight")).limit(MOST_TERMS + 1).collect()
+    if len(found) > MOST_TERMS:
+        raise ValueError(f"a URL vocabulary may have {MOST_TERMS} terms at most")
+    return tuple(sorted((r["term"], r["weight"]) for r in found))
+
+
 @lru_cache(maxsize=4)
-def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
+def _automaton(vocabulary: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
     terms = ahocorasick.Automaton()
-    for term in soft:
-        terms.add_word(term, (term, False))
-    for term in strict:
-        terms.add_word(term, (term, True))
+    for term, weight in vocabulary:
+        terms.add_word(term, (term, weight))
     terms.make_automaton()
     return terms
 
 
-def count_terms(text: str, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT) -> tuple[int, int]:
-    """How many different strict and soft terms stand alone in a text."""
-    text, found = text.lower(), set()
-    for end, (term, is_strict) in _automaton(strict, soft).iter(text):
+def find_terms(text: str, vocabulary: tuple[tuple[str, float], ...]) -> dict[str, float]:
+    """The different terms that stand alone in a text, with their weights."""
+    text, found = text.lower(), {}
+    for end, (term, weight) in _automaton(vocabulary).iter(text) if vocabulary else ():
         before, after = text[end - len(term) : end - len(term) + 1] if end >= len(term) else "", text[end + 1 : end + 2]
         if not before.isalnum() and not after.isalnum():
-            found.add((term, is_strict))
-    return sum(s for _, s in found), sum(not s for _, s in found)
+            found[term] = weight
+    return found
+
+
+def vocabulary_terms(url: Column, vocabulary: tuple[tuple[str, float], ...]) -> Column:
+    """``strict_terms, soft_terms, weight`` of each URL as it reads once its %-escapes are decoded.
+
+    ``%20casino`` thus holds a term. ``weight`` is that of all its terms together.
+    """
+    kind = StructType().add("strict_terms", "integer").add("soft_terms", "integer").add("weight", "double")
 
+    @F.pandas_udf(kind)
+    def search(urls: pd.Series) -> pd.DataFrame:
+        found = [find_terms(unquote(u), vocabulary).values() for u in urls]
+        rows = [(sum(w >= BLOCKING for w in f), sum(w < BLOCKING for w in f), math.fsum(f)) for f in found]
+        return pd.DataFrame(rows, columns=kind.names).astype({"strict_terms": "int32", "soft_terms": "int32", "weight": "float64"})
 
-@F.pandas_udf(StructType().add("strict_terms", "integer").add("soft_terms", "integer"))
-def vocabulary_terms(urls: pd.Series) -> pd.DataFrame:
-    """The terms of each URL as it reads once its %-escapes are decoded: ``%20casino`` holds a term."""
-    return pd.DataFrame([count_terms(unquote(u)) for u in urls], columns=["strict_terms", "soft_terms"]).astype("int32")
+    return search(url)
 
 
-def judge_urls(pages: DataFrame) -> DataFrame:
-    """``page_id, host, path, rule, verdict, strict_terms, soft_terms`` for every page.
+def judge_urls(pages: DataFrame, terms: DataFrame | None = None, rules=RULES) -> DataFrame:
+    """``page_id, host, path, rule, verdict, strict_terms, soft_terms, weight`` for every page.
 
-    The verdict is the rule's, or else ``block`` for one strict or ``SOFT_LIMIT`` soft terms and ``allow``
-    for fewer. A null URL or one without ``://`` has an empty host and path, so no rule fits it; its terms
+    The verdict is the rule's, or else ``block`` if the URL's terms weigh ``BLOCKING`` or more together and
+    ``allow`` if less. ``terms`` (``term, weight``) take the place of the library's vocabulary. A null URL or one without ``://`` has an empty host and path, so no rule fits it; its terms
     count all the same. Repeated rows are returned as they come; other columns are ignored.
     """
     host, path = split_url(F.col("url"))
+    vocabulary = default_terms() if terms is None else terms_of(terms)
     parts = pages.select("page_id", host.alias("host"), path.alias("path"), F.coalesce("url", F.lit("")).alias("url"))
     judged = parts.select(
         "*",
-        fitting_rule(F.col("host"), F.col("path")).alias("fit"),
-        vocabulary_terms("url").alias("terms"),
+        fitting_rule(F.col("host"), F.col("path"), rules).alias("fit"),
+        vocabulary_terms(F.col("url"), vocabulary).alias("terms"),
     )
-    worded = F.when((F.col("terms.strict_terms") > 0) | (F.col("terms.soft_terms") >= SOFT_LIMIT), "block").otherwise("allow")
+    worded = F.when(F.col("terms.weight") >= BLOCKING, "block").otherwise("allow")
     return judged.select(
         "page_id", "host", "path", "fit.rule", F.coalesce("fit.verdict", worded).alias("verdict"), "terms.*"
     )
