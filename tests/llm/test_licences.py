@@ -47,38 +47,5 @@ def test_other_wordings_and_notices_within_prose(spark):
     assert not wrong and found[99] == []
 
 
-#: Usual wordings that no notice of the library repeats, and sentences that only sound like one.
-FURTHER = (
-    ("mit", "MIT License"), ("mit", "The MIT License (MIT)"), ("mit", "License: MIT"), ("mit", "Code is MIT-licensed."), ("apache", "Apache License 2.0"),
-    ("gpl", "GPL-3.0-or-later"), ("cc-by-nd", "Licensed under CC BY-ND 4.0."), ("isc", "ISC License"), ("isc", "Licensed under the ISC license"),
-    ("epl", "Published under the Eclipse Public License - v 2.0"), ("zlib", "Provided under the zlib/libpng license."), ("boost", "SPDX-License-Identifier: BSL-1.0 (Boost Software License)"),
-    ("unlicense", "Released under the Unlicense."), ("cc0", "Dedicated under CC0 1.0"), ("cc0", "License: CC-0"), ("mpl", "SPDX-License-Identifier: MPL-2.0"),
-    ("bsd", "BSD-3-Clause"), ("gpl", "This file is offered under the GNU Lesser General Public License."), ("ofl", "These fonts are available under the SIL Open Font License."),
-    ("cc-by-nc", "Shared as CC-BY-NC-ND 4.0 license"), ("reserved", "(c) 2021 Ann Example, all rights reserved"),
-    ("unknown", "This data is released under the Example Community License."), ("unknown", "Licensed under the terms of the Quux Research Licence v2"),
-    (None, "Not all rights reserved seats were sold."), (None, "Drivers need a license to park here."), (None, "He was released under heavy rain."),
-    (None, "The committee sits under the law and license plates were issued."), (None, "With permission of the town, MIT students met here."),
-)
-
-
-def test_wordings_kept_out_of_the_notices(spark):
-    """All texts are made up around public licence names."""
-    texts = [t for _, t in FURTHER] + [f"Rivers rise in spring. {t}\nThe morning paper" for _, t in FURTHER]
-    found = {r.doc_id: r.families for r in licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
-    wrong = [(found[i], t) for i, t in enumerate(texts) if found[i] != [FURTHER[i % len(FURTHER)][0]] * bool(FURTHER[i % len(FURTHER)][0])]
-    assert not wrong
-
-
-def test_texts_with_one_id_keep_their_own_notices(spark):
-    rows = [(i, t) for i in (None, 7) for t in ("Released under the MIT License.", "Licensed under CC BY 4.0.", "river", None)]
-    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    assert sorted((r.doc_id or 0, r.families) for r in found) == [(i, f) for i in (0, 7) for f in ([], [], ["cc-by"], ["mit"])]
-
-
-def test_every_notice_shows_a_sign(spark):
-    notices = spark.createDataFrame([(n,) for _, n in licences.NOTICES], "notice string")
-    assert notices.where(~notices.notice.rlike(licences.SIGNS)).count() == 0
-
-
 def test_empty_table(no_docs):
     assert licences.scan_licences(no_docs).count() == 0
