@@ -97,6 +97,23 @@ def test_import_of_files(spark, tmp_path):
     assert [(r.snapshot_id, r.missing) for r in missing] == [(2, "shadow")]
 
 
+def test_many_files_take_few_tasks(spark, tmp_path):
+    """Made-up account files of 150 snapshots: no step starts a task for each folder."""
+    for snapshot in range(150):
+        folder = tmp_path / "in" / "file=passwd" / f"snapshot_id={snapshot}"
+        folder.mkdir(parents=True)
+        (folder / "lines.txt").write_text(f"user{snapshot}:x\n")
+    spark.sparkContext.setJobGroup("many files", "import")
+    try:
+        assert text_files.import_account_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 150
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("many files") for s in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for s in stages if (info := tracker.getStageInfo(s))]
+    assert tasks and max(tasks) <= text_files.LISTING_TASKS
+
+
 def test_panel_changes(spark, root):
     model = Model(load(root))
     tables, expected = model.t, Counter()
