@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from rollcall.operators import accounts
 from rollcall.plans import history, merge_views, panel_views, partial_syncs
 from rollcall.sources import state, text_files
 from tests.conftest import rows_of
@@ -114,6 +115,18 @@ def test_many_files_take_few_tasks(spark, tmp_path):
     assert tasks and max(tasks) <= text_files.LISTING_TASKS
 
 
+def test_regular_accounts_are_found_in_one_look_at_a_line(spark, tmp_path, capsys):
+    """Made-up account lines; the filter at the scan splits each line once."""
+    lines = ["a:x:1000:", "b:x:999:", "c:x:65534\r", "d:x:65535:", "e:x:+1000:", "f:x", "", "a:x:1001:", "g:x:1000\r\r", ":x:2000:", "\r"]
+    rows = spark.createDataFrame([(1, i, line) for i, line in enumerate(lines)] + [(1, 99, None)], "snapshot_id bigint, line_no bigint, line string")
+    rows.write.parquet(str(tmp_path / "lines"))
+    names = accounts.eligible_names(spark.read.parquet(str(tmp_path / "lines")))
+    assert sorted(r["name"] for r in names.collect()) == ["", "a", "c"]
+    names.explain()
+    condition = next(line for line in capsys.readouterr().out.splitlines() if " Filter " in line)
+    assert condition.count("split(") == 1
+
+
 def test_panel_changes(spark, root):
     model = Model(load(root))
     tables, expected = model.t, Counter()
