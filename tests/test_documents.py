@@ -6,7 +6,10 @@ import json
 
 from pyspark.sql import functions as F
 
+from rollcall.functions.json import as_object
 from rollcall.operators import documents as doc
+from rollcall.plans.sync import merge_scopes
+from tests.conftest import rows_of
 
 # Made-up settings documents and the status each must get; several are corrupt on purpose.
 CASES = [
@@ -52,3 +55,13 @@ def test_rebuilt_settings(spark):
     df = spark.createDataFrame(rows, "s string, protocol string").withColumn("doc", F.try_parse_json("s").cast("map<string,variant>"))
     out = [json.loads(r[0]) for r in df.select(doc.rebuild_settings(F.col("doc"), F.lit('[{"email":"a"}]'), F.col("protocol"))).collect()]
     assert out == [{"decryption": "none", "fallbacks": [], "clients": [{"email": "a"}]}, {"clients": [{"email": "a"}]}]
+
+
+def test_numbering_members_reads_the_old_ones_once(spark, tmp_path):
+    """Names here are made up for the test."""
+    spark.createDataFrame([(1, "ann", '{"email":"ann","comment":"a"}'), (1, "bob", '{"email":"bob"}')], "inbound_id bigint, email string, text string").write.parquet(f"{tmp_path}/old")
+    old = spark.read.parquet(f"{tmp_path}/old").select("inbound_id", "email", as_object(F.parse_json("text")).alias("member"))
+    rows = spark.createDataFrame([(1, 9, "ann", 5), (1, 4, "cid", 6), (1, 2, "ann", 7), (2, 1, "ann", 8)], "inbound_id bigint, ord bigint, email string, expiry_ms bigint")
+    merged = merge_scopes(rows, None, spark.createDataFrame([(1,)], "inbound_id bigint"), F.lit(3).cast("bigint"), old)
+    assert rows_of(merged, ["email", "pos", "expiry_ms", "status"]) == {("ann", 0, 5, "patched"): 1, ("cid", 1, 6, "created"): 1}
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
